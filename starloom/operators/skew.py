@@ -26,7 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import hot_group_rows
+from ..session import checkpoint_dir, hot_group_rows
 
 # Above this many hot keys the split is not worth it: every group then goes
 # through the range-partitioned path, which is correct for any key layout.
@@ -99,13 +99,19 @@ def sequence_positions(df: DataFrame, keys: list[str], order: list[Column],
     ordering column get consecutive positions in either order.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(k).asc_nulls_last() for k in keys] + list(order)
+    # The row ids and the sampled range bounds are only stable within one
+    # evaluation, so the laid-out rows are written once to the shared
+    # checkpoint folder and every later branch reads that copy.  This cuts the
+    # lineage and also survives the loss of an executor.
     laid = (
         df.repartitionByRange(parts, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_chunk", F.shiftright(F.col("_rid"), 33))
+        .checkpoint(eager=True)
     )
     chunks = laid.groupBy(*keys, "_chunk").agg(
         F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
@@ -128,7 +134,8 @@ def ordered_neighbors(df: DataFrame, keys: list[str], order: list[Column], hot:
 
     Normal groups use one window over a hash partitioning on the keys; hot
     groups use :func:`sequence_positions` and an equi-join on (keys, pos),
-    whose hash spreads a hot group evenly.
+    whose hash spreads a hot group evenly.  A later window on (id, ...) reuses
+    the hash partitioning on the id, so chains of windows share one exchange.
     """
     normal, hot_rows = hot.split(df)
     out = []
@@ -177,3 +184,36 @@ def exact_medians(df: DataFrame, keys: list[str], value_cols: list[str], hot: Ho
             base = base.join(mid, keys, "left")
         out.append(base)
     return _union_all(out)
+
+
+def attach_per_key(rows: DataFrame, per_key: DataFrame, key: str, hot: HotKeys, how: str = "inner") -> DataFrame:
+    """Join a one-row-per-key table onto many rows per key.
+
+    Rows of normal keys use an ordinary equi-join (the planner picks the
+    strategy).  Rows of hot keys are joined to a broadcast of the per-key rows
+    of the hot keys only, whose size is bounded by the number of hot keys, so
+    the large group is never hashed into one task.
+    """
+    normal, hot_rows = hot.split(rows)
+    out = []
+    if normal is not None:
+        out.append(normal.join(per_key, key, how))
+    if hot_rows is not None:
+        hot_table = per_key if hot.everything else per_key.filter(hot.is_hot())
+        if hot.everything:
+            out.append(hot_rows.join(per_key, key, how))
+        else:
+            out.append(hot_rows.join(F.broadcast(hot_table), key, how))
+    return _union_all(out)
+
+
+def with_group_mean(df: DataFrame, key: str, value: str, hot: HotKeys, out: str = "_mean") -> DataFrame:
+    """Attach the mean of ``value`` over each key group to every row."""
+    normal, hot_rows = hot.split(df)
+    parts = []
+    if normal is not None:
+        parts.append(normal.withColumn(out, F.avg(value).over(Window.partitionBy(key))))
+    if hot_rows is not None:
+        means = hot_rows.groupBy(key).agg(F.avg(value).alias(out))
+        parts.append(attach_per_key(hot_rows, means, key, hot))
+    return _union_all(parts)
