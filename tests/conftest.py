@@ -42,6 +42,13 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def duck_frame(con: duckdb.DuckDBPyConnection, sql: str) -> pd.DataFrame:
+    """Run SQL in DuckDB and return plain Python values (lists stay lists)."""
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return pd.DataFrame(cur.fetchall(), columns=names, dtype=object)
+
+
 def to_pandas(df) -> pd.DataFrame:
     return pd.DataFrame([r.asDict(recursive=True) for r in df.collect()], columns=df.columns)
 
