@@ -392,3 +392,22 @@ def boosted_engineered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     probs = tr.ensemble_probabilities(test, [by_fold[k] for k in sorted(by_fold)], ["object_id"], scorer=score_fold)
     return finish_predictions(spark, probs, "lgbm", score, out)
 
+
+
+# ---------------------------------------------------------------- scoring arriving data
+
+
+def perceptron_scorer(spark: SparkSession, data_dir: str, k: int = 3):
+    """Train the perceptron fold ensemble on the labelled tables and return a
+    function that scores any set of observation rows: per-object features of
+    those rows, unlabelled metadata, training imputation and scaling, and the
+    equal-weight mean of the fold models."""
+    run = perceptron_training(perceptron_basic_table(spark, data_dir, "train"), k)
+    meta = metadata(spark, data_dir, "test")
+
+    def score(rows: DataFrame) -> DataFrame:
+        feats = aggregate_by_spec(rows, BASIC_SAMPLING, hot=hot_objects(rows))
+        table = join_metadata(feats, meta)
+        return tr.ensemble_probabilities(run.preprocess.transform(table), run.models, ["object_id"])
+
+    return score
