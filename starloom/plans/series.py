@@ -380,3 +380,26 @@ SELECT g.object_id, CAST(g.passband AS INTEGER) AS passband, g.bin,
        coalesce(n.detected_mean, 0.0) AS detected, g.truncated
 FROM g LEFT JOIN n ON n.object_id = g.object_id AND n.passband = g.passband AND n.bin = g.bin
 """
+
+
+def trend_and_spread(group):
+    """Example user function: per (object, band), the least-squares slope of
+    flux over time and the share of values more than one deviation from the
+    mean.  ``group`` is one group's rows in time order (pandas)."""
+    import numpy as np
+    import pandas as pd
+    rows = group[group["flux"].notna()]
+    t = rows["mjd"].to_numpy(dtype=float)
+    x = rows["flux"].to_numpy(dtype=float)
+    slope = float(np.polyfit(t - t.mean(), x, 1)[0]) if len(x) >= 2 and np.ptp(t) > 0 else None
+    beyond = float(np.mean(np.abs(x - x.mean()) > x.std(ddof=1))) if len(x) >= 2 else None
+    return pd.DataFrame({"object_id": [int(group["object_id"].iloc[0])],
+                         "passband": [int(group["passband"].iloc[0])],
+                         "n": [int(len(x))], "flux_slope": [slope], "beyond_1_std": [beyond]})
+
+
+def custom_series_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user function applied to each object's band series in time order."""
+    obs = valid_obs(spark, data_dir)
+    schema = "object_id long, passband int, n long, flux_slope double, beyond_1_std double"
+    return series.custom_series_function(obs, trend_and_spread, schema, by_band=True)
