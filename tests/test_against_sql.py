@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_frames_match, duck, duck_frame, scale_dir, to_pandas
+from frames import assert_frames_match, duck, duck_frame, scale_dir, to_pandas
 from starloom.plans import features, ingest, prepare, series
 
 CASES = [

@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from conftest import scale_dir
+from frames import scale_dir
 from starloom.config import class_columns
 from starloom.operators import prepare
 from starloom.plans import common, jobs
