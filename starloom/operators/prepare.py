@@ -116,8 +116,8 @@ class PopulationScalerModel(Model, _ColumnsParams, DefaultParamsReadable, Defaul
 
 
 class PopulationScaler(Estimator, _ColumnsParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Centres and scales with the population deviation, as the original
-    scaler does (MLlib's ``StandardScaler`` uses the sample deviation)."""
+    """Centres and scales with the population deviation (MLlib's
+    ``StandardScaler`` uses the sample deviation and does not centre)."""
 
     @keyword_only
     def __init__(self, inputCols: list[str] | None = None):

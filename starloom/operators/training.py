@@ -5,7 +5,8 @@
 * :func:`grid_search` scores each forest setting by per-fold and pooled
   out-of-fold weighted log loss (the pooled score is computed from pooled
   predictions, not by averaging fold scores).
-* :func:`train_mlp_folds` keeps every fold's perceptron and its loss curve.
+* :func:`perceptron` and :func:`loss_curves` give fold perceptrons and their
+  objective history per iteration.
 * :func:`train_boosted_folds` boosts one class-weighted tree ensemble per
   class and fold (MLlib's boosted trees are binary) and normalises the class
   scores into probabilities; rounds stop after ``patience`` rounds without a
@@ -87,7 +88,7 @@ class ForestSetting:
     max_depth: int
 
 
-# The original tuning grid: 80..300 trees in steps of 10, sqrt or log2
+# The full tuning grid: 80..300 trees in steps of 10, sqrt or log2
 # features per split, depth 8..12 (230 settings), over 30 folds.
 FOREST_GRID_FULL = tuple(ForestSetting(n, f, d) for n in range(80, 301, 10) for f in ("sqrt", "log2")
                          for d in range(8, 13))
@@ -143,7 +144,7 @@ def best_setting(results: DataFrame) -> DataFrame:
             .select("n_trees", "max_features", "max_depth", "score"))
 
 
-# Perceptron settings: the original used hidden layers 256, 128, 64, 32 with
+# Full perceptron settings: hidden layers 256, 128, 64, 32 with
 # at most 600 iterations and tolerance 1e-8, over 20 folds.
 MLP_HIDDEN_FULL = (256, 128, 64, 32)
 MLP_FOLDS_FULL = 20
@@ -172,7 +173,7 @@ def loss_curves(models: Sequence, folds: Sequence[int]) -> list[tuple[int, int,
     return rows
 
 
-# Boosting settings of the original: depth 3, rate 0.03, row sample 0.9,
+# Full boosting settings: depth 3, rate 0.03, row sample 0.9,
 # column sample 0.5, at most 1000 rounds, patience 50, over 10 folds.
 @dataclass(frozen=True)
 class BoostSetting:

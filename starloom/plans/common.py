@@ -1,5 +1,5 @@
 """Shared pieces of the runnable plans: loading the tables of a folder once and
-the reference SQL fragments that state what a valid measurement is."""
+the DuckDB SQL fragments that state what a valid measurement is."""
 
 from __future__ import annotations
 

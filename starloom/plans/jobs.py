@@ -345,7 +345,7 @@ def write_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- boosting
 
-# Scaled-down boosting for checks on small tables; the original settings are
+# Scaled-down boosting for checks on small tables; the full settings are
 # ``training.BOOST_FULL`` with ``training.BOOST_FOLDS_FULL`` folds.
 BOOST_QUICK = tr.BoostSetting(max_rounds=20, patience=5)
 

@@ -14,8 +14,8 @@ from ..config import BANDS
 from ..operators import resample, series
 from ..operators.aggregates import ENGINEERED, engineered_aggregates
 from ..operators.series import DEFAULT_SERIES_SPEC
-from .common import VALID_TEST_OBS, VALID_TRAIN_OBS, hot_objects, raw_obs, snr_obs_sql, unbiased_kurt_sql, \
-    unbiased_skew_sql, valid_obs
+from .common import META_COLS_SQL, VALID_TEST_OBS, VALID_TRAIN_OBS, hot_objects, meta_sql, raw_obs, snr_obs_sql, \
+    unbiased_kurt_sql, unbiased_skew_sql, valid_obs
 from .features import engineered_sql
 
 # ---------------------------------------------------------------- ordering
@@ -125,7 +125,7 @@ def combine_feature_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return engineered_features(valid_obs(spark, data_dir))
 
 
-# ---- reference SQL
+# ---- the same results in DuckDB SQL
 
 
 def _runs_sql(valid: str, value: str, side: int, name: str) -> str:
@@ -250,6 +250,21 @@ def engineered_features_sql(valid: str) -> str:
 
 COMBINE_FEATURE_BLOCKS_SQL = engineered_features_sql(VALID_TEST_OBS)
 
+
+def engineered_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per training object: engineered aggregates, flux ratios and the 34
+    series columns beside its metadata, the table the engineered forest and
+    boosted models train on."""
+    from ..operators.aggregates import join_metadata
+    from .common import metadata
+    return join_metadata(engineered_features(valid_obs(spark, data_dir, "train")), metadata(spark, data_dir, "train"))
+
+
+ENGINEERED_FEATURE_TABLE_SQL = f"""
+SELECT f.*, {META_COLS_SQL}, m.target
+FROM ({engineered_features_sql(VALID_TRAIN_OBS)}) f LEFT JOIN ({meta_sql('train_metadata')}) m USING (object_id)
+"""
+
 # ---------------------------------------------------------------- binning
 
 

@@ -1,8 +1,8 @@
 """Readers for the light-curve tables.
 
 Tables are read with declared schemas from Parquet (the default) or from CSV
-files with a header, as the original competition files are.  ``NaN`` is turned
-into NULL on read so every later operator sees one kind of missing value.
+files with a header.  ``NaN`` is turned into NULL on read so every later
+operator sees one kind of missing value.
 """
 
 from __future__ import annotations

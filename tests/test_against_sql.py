@@ -38,6 +38,7 @@ CASES = [
     (series, "detection_timing", "DETECTION_TIMING_SQL", ["object_id"]),
     (series, "series_features_by_spec", "SERIES_FEATURES_BY_SPEC_SQL", ["object_id"]),
     (series, "combine_feature_blocks", "COMBINE_FEATURE_BLOCKS_SQL", ["object_id"]),
+    (series, "engineered_feature_table", "ENGINEERED_FEATURE_TABLE_SQL", ["object_id"]),
     (series, "band_cadence", "BAND_CADENCE_SQL", ["object_id", "passband"]),
     (series, "adaptive_step", "ADAPTIVE_STEP_SQL", ["object_id"]),
     (series, "bin_series", "BIN_SERIES_SQL", ["object_id", "passband", "bin"]),
