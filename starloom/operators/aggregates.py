@@ -101,7 +101,7 @@ def aggregate_by_spec(obs: DataFrame, spec: AggSpec, cols: SeriesColumns = DEFAU
         exprs = [AGGREGATES[a](c).alias(f"{c}_{a}") for c, aggs in spec.items() for a in aggs]
         return obs.groupBy(key).agg(*exprs).select(key, *names)
     exprs = [AGGREGATES[a](c).alias(f"{c}_{a}") for c, aggs in spec.items() for a in aggs if a != "median"]
-    main = obs.groupBy(key).agg(*exprs)
+    main = obs.groupBy(key).agg(*(exprs or [F.count(F.lit(1)).alias("_rows")]))
     medians = exact_medians(obs.select(key, *median_cols), [key], median_cols, hot)
     return main.join(medians, key, "left").select(key, *names)
 

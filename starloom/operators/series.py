@@ -22,7 +22,7 @@ import math
 from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import BANDS, DEFAULT_COLUMNS, SeriesColumns
@@ -249,8 +249,145 @@ def detection_timing(obs: DataFrame, features: list[str] = list(DETECTION_FEATUR
 
 
 def series_features(obs: DataFrame, spec: Mapping = DEFAULT_SERIES_SPEC, hot: HotKeys = NO_HOT_KEYS,
+                    cols: SeriesColumns = DEFAULT_COLUMNS, bands: tuple[int, ...] = BANDS,
+                    agg_spec: Mapping | None = None) -> DataFrame:
+    """All blocks of a series specification, one row per object with a valid row.
+
+    Normal objects go through :func:`single_pass_features` (one exchange, one
+    aggregation); hot objects through :func:`series_features_by_blocks` on the
+    range-partitioned layout.  ``agg_spec`` adds per-object aggregates of
+    :mod:`aggregates` to the same pass.
+    """
+    validate_series_spec(spec)
+    names = series_columns(spec, bands)
+    if agg_spec:
+        from .aggregates import spec_columns, validate_spec
+        validate_spec(agg_spec)
+        names = spec_columns(agg_spec) + names
+    if hot.empty:
+        return single_pass_features(obs, spec, cols, bands, agg_spec)
+    obs = with_signal_to_noise(obs, cols)
+    normal, hot_rows = hot.split(obs)
+    parts = []
+    if normal is not None:
+        parts.append(single_pass_features(normal, spec, cols, bands, agg_spec))
+    only_hot = hot.for_hot_rows()
+    hot_part = series_features_by_blocks(hot_rows, spec, only_hot, cols, bands)
+    if agg_spec:
+        from .aggregates import aggregate_by_spec
+        hot_part = aggregate_by_spec(hot_rows, agg_spec, cols, only_hot).join(hot_part, cols.id)
+    parts.append(hot_part.select(cols.id, *names))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def single_pass_features(obs: DataFrame, spec: Mapping = DEFAULT_SERIES_SPEC, cols: SeriesColumns = DEFAULT_COLUMNS,
+                         bands: tuple[int, ...] = BANDS, agg_spec: Mapping | None = None) -> DataFrame:
+    """Every feature of the specification in one pass over rows hashed by id.
+
+    The rows are shuffled once by id.  Window functions over the band order
+    give each value its position within its band; window functions over the
+    object order give positions, previous values and the start position of
+    the current run among the non-NULL values of each series (a run's length
+    at its last row is its full length).  One ``groupBy(id)`` then computes
+    everything, per-band features as conditional aggregates, so no block is
+    joined back and no second exchange happens.
+    """
+    key, band, value, time = cols.id, cols.band, cols.value, cols.time
+    need_fbr = "flux_by_flux_ratio_sq" in spec or (agg_spec and any(c.startswith("flux_by") or
+                                                                   c == "flux_ratio_sq" for c in agg_spec))
+    data = with_signal_to_noise(obs, cols) if need_fbr else obs
+    keep = [key, time, band, value, cols.error, cols.flag]
+    extra = [c for c in ("flux_ratio_sq", "flux_by_flux_ratio_sq") if need_fbr]
+    rows = data.select(*keep, *extra).repartition(key)
+
+    band_spec = spec.get("flux_passband")
+    if band_spec:
+        wb = Window.partitionBy(key, band).orderBy(*band_order(cols))
+        run = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = rows.withColumns({
+            "_bpos": F.when(F.col(value).isNotNull(), F.count(value).over(run) - 1),
+            "_bn": F.count(value).over(Window.partitionBy(key, band)),
+        })
+
+    wo = Window.partitionBy(key).orderBy(*object_order(cols))
+    upto = wo.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = wo.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(key)
+    series_blocks = [b for b in spec if b not in ("flux_passband", "mjd_detected")]
+    for i, v in enumerate(series_blocks):
+        x = F.col(v)
+        rows = rows.withColumns({
+            f"_pos{i}": F.when(x.isNotNull(), F.count(v).over(upto) - 1),
+            f"_n{i}": F.count(v).over(whole),
+            f"_prev{i}": F.when(x.isNotNull(), F.last(v, ignorenulls=True).over(before)),
+            f"_side{i}": F.signum(x - F.avg(v).over(whole)).cast("int"),
+        })
+        if RUN_ABOVE in spec[v] or RUN_BELOW in spec[v]:
+            prev_side = F.last(f"_side{i}", ignorenulls=True).over(before)
+            rows = rows.withColumn(f"_start{i}", x.isNotNull() & (prev_side.isNull() | (prev_side != F.col(f"_side{i}"))))
+            rows = rows.withColumn(f"_runlen{i}", F.when(
+                x.isNotNull(), F.col(f"_pos{i}") - F.max(F.when(F.col(f"_start{i}"), F.col(f"_pos{i}"))).over(upto) + 1))
+
+    exprs: list[Column] = []
+    if agg_spec:
+        from .aggregates import AGGREGATES
+        exprs += [AGGREGATES[a](c).alias(f"{c}_{a}") for c, aggs in agg_spec.items() for a in aggs]
+    for i, v in enumerate(series_blocks):
+        x = F.col(v)
+        n = F.count(v)
+        first_v = F.max(F.when(F.col(f"_pos{i}") == 0, x))
+        last_v = F.max(F.when(F.col(f"_pos{i}") == F.col(f"_n{i}") - 1, x))
+        for f in spec[v]:
+            name = f"{v}_{f}"
+            if f == RUN_ABOVE:
+                exprs.append(F.coalesce(F.max(F.when(F.col(f"_side{i}") == 1, F.col(f"_runlen{i}"))), F.lit(0))
+                             .cast("long").alias(name))
+            elif f == RUN_BELOW:
+                exprs.append(F.coalesce(F.max(F.when(F.col(f"_side{i}") == -1, F.col(f"_runlen{i}"))), F.lit(0))
+                             .cast("long").alias(name))
+            elif f == "mean_change":
+                exprs.append(F.when(n >= 2, (last_v - first_v) / (n - 1).cast("double")).alias(name))
+            elif f == "mean_abs_change":
+                exprs.append(F.when(n >= 2, F.sum(F.abs(x - F.col(f"_prev{i}"))) / (n - 1).cast("double"))
+                             .alias(name))
+            elif f == "length":
+                exprs.append(n.cast("long").alias(name))
+    if "mjd_detected" in spec:
+        det = F.when(F.col(cols.flag) == 1, F.col(time))
+        nd = F.count(det)
+        span = F.max(det) - F.min(det)
+        step = F.when(nd >= 2, span / (nd - 1).cast("double"))
+        for f in spec["mjd_detected"]:
+            exprs.append({"diff": span.alias("mjd_diff_det"), "mean_change": step.alias("mjd_mean_change"),
+                          "mean_abs_change": step.alias("mjd_mean_abs_change")}[f])
+    if band_spec:
+        for b in bands:
+            fb = F.when(F.col(band) == b, F.col(value))
+            nb = F.count(fb)
+            for name in _band_feature_names(band_spec):
+                out = f"band{b}_{name}"
+                if name.startswith("fft"):
+                    k = int(name[3:-4])
+                    theta = F.lit(2.0 * math.pi * k) * F.col("_bpos") / F.col("_bn")
+                    re = F.sum(fb * F.cos(theta))
+                    im = F.sum(fb * F.sin(theta))
+                    exprs.append(F.when(nb > 0, F.when(F.lit(k) <= F.floor(nb / 2), F.hypot(re, im))).alias(out))
+                elif name == "skew":
+                    exprs.append(skew_unbiased(fb).alias(out))
+                elif name == "kurt":
+                    exprs.append(kurt_unbiased(fb).alias(out))
+    names = series_columns(spec, bands)
+    if agg_spec:
+        from .aggregates import spec_columns
+        names = spec_columns(agg_spec) + names
+    return rows.groupBy(key).agg(*exprs).select(key, *names)
+
+
+def series_features_by_blocks(obs: DataFrame, spec: Mapping = DEFAULT_SERIES_SPEC, hot: HotKeys = NO_HOT_KEYS,
                     cols: SeriesColumns = DEFAULT_COLUMNS, bands: tuple[int, ...] = BANDS) -> DataFrame:
-    """All blocks of a series specification, one row per object with a valid row."""
+    """All blocks of a series specification, one row per object with a valid row,
+    built block by block on :func:`ordered_neighbors`.  This is the path for
+    hot objects: every ordering runs on the range-partitioned layout."""
     validate_series_spec(spec)
     key = cols.id
     data = with_signal_to_noise(obs, cols) if "flux_by_flux_ratio_sq" in spec else obs

@@ -43,11 +43,17 @@ class HotKeys:
     key: str
     values: tuple = field(default_factory=tuple)
     everything: bool = False
+    # Set when the rows handed over are already restricted to the hot keys.
+    only_hot: bool = False
 
     @property
     def empty(self) -> bool:
         return not self.values and not self.everything
 
+    def for_hot_rows(self) -> HotKeys:
+        """The same keys, for a table that holds only rows of hot keys."""
+        return HotKeys(self.key, self.values, self.everything, only_hot=True)
+
     def is_hot(self) -> Column:
         if self.everything:
             return F.lit(True)
@@ -57,7 +63,7 @@ class HotKeys:
 
     def split(self, df: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
         """(rows of normal groups, rows of hot groups); None for an empty side."""
-        if self.everything:
+        if self.everything or self.only_hot:
             return None, df
         if not self.values:
             return df, None

@@ -28,11 +28,11 @@ from pyspark.sql import types as T
 from ..config import CLASS_CODES, class_columns
 from ..operators import prepare as prep
 from ..operators import training as tr
-from ..operators.aggregates import BASIC, BASIC_SAMPLING, ENGINEERED_SAMPLING, aggregate_by_spec, \
-    engineered_aggregates, join_metadata
+from ..operators.aggregates import BASIC, BASIC_SAMPLING, ENGINEERED, ENGINEERED_SAMPLING, aggregate_by_spec, \
+    join_metadata
 from ..operators.metrics import fold_scores, weighted_log_loss
 from ..operators.scoring import probability_columns, unknown_class_score
-from ..operators.series import DEFAULT_SERIES_SPEC, series_features
+from ..operators.series import DEFAULT_SERIES_SPEC
 from ..session import checkpoint_dir
 from ..sources.sinks import new_run_dir, read_predictions, write_predictions, write_table
 from .common import hot_objects, metadata, raw_obs, valid_obs
@@ -63,11 +63,8 @@ def engineered_table(spark: SparkSession, data_dir: str, which: str, sampling: b
     """Engineered aggregates, flux ratios and the 34 series columns, with metadata."""
     obs = valid_obs(spark, data_dir, which)
     hot = hot_objects(obs)
-    if sampling:
-        aggs = engineered_aggregates(obs, ENGINEERED_SAMPLING, hot=hot)
-        feats = aggs.join(series_features(obs, DEFAULT_SERIES_SPEC, hot), "object_id", "left")
-    else:
-        feats = engineered_features(obs, DEFAULT_SERIES_SPEC, hot)
+    spec = ENGINEERED_SAMPLING if sampling else ENGINEERED
+    feats = engineered_features(obs, DEFAULT_SERIES_SPEC, hot, agg_spec=spec)
     return join_metadata(feats, metadata(spark, data_dir, which))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..config import BANDS
 from ..operators import resample, series
-from ..operators.aggregates import ENGINEERED, engineered_aggregates
+from ..operators.aggregates import ENGINEERED, RATIO_COLUMNS, engineered_aggregates, spec_columns, with_flux_ratios
 from ..operators.series import DEFAULT_SERIES_SPEC
 from .common import META_COLS_SQL, VALID_TEST_OBS, VALID_TRAIN_OBS, hot_objects, meta_sql, raw_obs, snr_obs_sql, \
     unbiased_kurt_sql, unbiased_skew_sql, valid_obs
@@ -109,15 +109,20 @@ def series_features_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     return _series(spark, data_dir, DEFAULT_SERIES_SPEC)
 
 
-def engineered_features(obs: DataFrame, spec: dict | None = DEFAULT_SERIES_SPEC, hot=None) -> DataFrame:
+def engineered_features(obs: DataFrame, spec: dict | None = DEFAULT_SERIES_SPEC, hot=None,
+                        agg_spec: dict = ENGINEERED) -> DataFrame:
     """Engineered aggregates, the four flux ratios and, when a series
-    specification is given, its columns; one row per object."""
+    specification is given, its columns; one row per object.
+
+    With a series specification the aggregates ride on the same single pass
+    as the ordered features (one exchange of the rows by id); without one
+    they are a partial-then-final aggregation.
+    """
     hot = hot if hot is not None else hot_objects(obs)
-    aggs = engineered_aggregates(obs, ENGINEERED, hot=hot)
     if not spec:
-        return aggs
-    ser = series.series_features(obs, spec, hot)
-    return aggs.join(ser, "object_id", "left")
+        return engineered_aggregates(obs, agg_spec, hot=hot)
+    feats = with_flux_ratios(series.series_features(obs, spec, hot, agg_spec=agg_spec))
+    return feats.select("object_id", *spec_columns(agg_spec), *RATIO_COLUMNS, *series.series_columns(spec))
 
 
 def combine_feature_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
