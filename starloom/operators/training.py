@@ -244,10 +244,14 @@ def train_boosted_folds(data: DataFrame, folds: Sequence[int], setting: BoostSet
         valid = data.filter(F.col("fold") == k)
         parts.append(ovr_probabilities(valid, [r[0] for r in results], ["object_id", "fold", "target"]))
         n_rounds = max(len(r[2]) for r in results)
+        fold_curve = []
         for rnd in range(n_rounds):
             tl = sum(wc * r[1][min(rnd, len(r[1]) - 1)] for wc, r in zip(w, results)) / sum(w)
             vl = sum(wc * r[2][min(rnd, len(r[2]) - 1)] for wc, r in zip(w, results)) / sum(w)
-            curves.append((int(k), rnd + 1, float(tl), float(vl)))
+            fold_curve.append((int(k), rnd + 1, float(tl), float(vl)))
+        # The reported rounds follow the same stopping rule on the combined curve.
+        _, last = stop_round([c[3] for c in fold_curve], setting.patience)
+        curves += fold_curve[:last]
     return reduce(DataFrame.unionByName, parts), curves, by_fold
 
 
