@@ -7,6 +7,8 @@ constants state the same results in DuckDB SQL.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -274,7 +276,15 @@ FROM ({engineered_features_sql(VALID_TRAIN_OBS)}) f LEFT JOIN ({meta_sql('train_
 
 
 def _steps(obs: DataFrame, hot) -> DataFrame:
-    return resample.adaptive_step(obs, hot)
+    """Per-object step, t0 and width: one pass for normal objects, the
+    range-partitioned path for hot ones."""
+    if hot.empty:
+        return resample.single_pass_steps(obs)
+    normal, hot_rows = hot.split(obs)
+    parts = [resample.adaptive_step(hot_rows, hot.for_hot_rows())]
+    if normal is not None:
+        parts.insert(0, resample.single_pass_steps(normal))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def band_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,15 +299,31 @@ def adaptive_step(spark: SparkSession, data_dir: str) -> DataFrame:
     return _steps(obs, hot_objects(obs)).select("object_id", "step", "width")
 
 
+def _cells(obs: DataFrame, hot, normalize: bool) -> DataFrame:
+    """Occupied cells: one pass for normal objects, the range-partitioned
+    path for hot ones."""
+    def slow(rows, h):
+        cells = resample.bin_series(rows, h)
+        return resample.normalize_bands(cells) if normalize else cells
+
+    if hot.empty:
+        return resample.single_pass_cells(obs, normalize=normalize)
+    normal, hot_rows = hot.split(obs)
+    parts = [slow(hot_rows, hot.for_hot_rows())]
+    if normal is not None:
+        parts.insert(0, resample.single_pass_cells(normal, normalize=normalize))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def bin_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per occupied (object, band, bin): mean flux, error and detection rate."""
     obs = valid_obs(spark, data_dir)
-    return resample.bin_series(obs, hot_objects(obs))
+    return _cells(obs, hot_objects(obs), normalize=False)
 
 
 def normalized_cells(obs: DataFrame, hot=None) -> DataFrame:
     hot = hot if hot is not None else hot_objects(obs)
-    return resample.normalize_bands(resample.bin_series(obs, hot))
+    return _cells(obs, hot, normalize=True)
 
 
 def normalize_bands(spark: SparkSession, data_dir: str) -> DataFrame:

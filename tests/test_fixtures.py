@@ -148,3 +148,15 @@ def test_metric_and_unknown_class(spark):
     bad = spark.createDataFrame([(0, 99, [0.5, 0.5, 0.0])], "object_id long, target int, probability array<double>")
     with pytest.raises(Exception):
         metrics.weighted_log_loss(bad, codes=codes, weights=weights).collect()
+
+
+def test_single_pass_binning_matches_block_path(obs):
+    steps = by_id(resample.single_pass_steps(obs))
+    assert [(steps[i]["step"], steps[i]["width"]) for i in (1, 2, 3)] == [(3.0, 4), (5.0, 3), (5.0, 1)]
+    fast = {(r.object_id, r.passband, r.bin): r for r in resample.single_pass_cells(obs).collect()}
+    slow = {(r.object_id, r.passband, r.bin): r for r in
+            resample.normalize_bands(resample.bin_series(obs)).collect()}
+    assert set(fast) == set(slow)
+    for k in fast:
+        for c in ("flux_z", "flux_err_z", "detected_mean"):
+            assert close(fast[k][c], slow[k][c]), (k, c)
