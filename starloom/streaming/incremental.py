@@ -85,11 +85,17 @@ class HistoryTable:
              .write.mode("append").partitionBy("_bucket").parquet(self.path))
 
     def rows_of(self, ids: DataFrame, up_to_batch: int) -> DataFrame:
-        """All stored rows (newest attempt of each batch up to this one) of the ids."""
-        stored = self.spark.read.parquet(self.path).filter(F.col("batch") <= up_to_batch)
+        """All stored rows (newest attempt of each batch up to this one) of the ids.
+
+        The touched buckets (at most ``buckets`` numbers) are listed first so
+        the read prunes every other bucket folder.
+        """
+        keyed = ids.withColumn("_bucket", self.bucket())
+        touched = [r[0] for r in keyed.select("_bucket").distinct().collect()]
+        stored = self.spark.read.parquet(self.path).filter(F.col("_bucket").isin(touched)) \
+            .filter(F.col("batch") <= up_to_batch)
         newest = stored.groupBy("batch").agg(F.max("_attempt").alias("_attempt"))
         stored = stored.join(F.broadcast(newest), ["batch", "_attempt"], "left_semi")
-        keyed = ids.withColumn("_bucket", self.bucket())
         return stored.join(keyed, ["_bucket", "object_id"], "left_semi").drop("_bucket", "batch", "_attempt")
 
 
