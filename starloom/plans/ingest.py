@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.quality import flag_metadata, observation_reason
 from ..sources.schemas import META_COLUMNS
 from ..sources.sinks import new_run_dir
 from ..sources.tables import nan_to_null, read_table, valid_measurement
@@ -22,7 +23,8 @@ def ingest_observations(spark: SparkSession, data_dir: str, table: str = "test_o
     out = (out_dir or new_run_dir(spark, f"ingest-{table}")).rstrip("/")
     raw = read_table(spark, data_dir, table)
     ok = valid_measurement()
-    raw.filter(~ok).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    raw.filter(~ok).withColumn("reason", observation_reason()) \
+        .write.mode("errorifexists").parquet(f"{out}/quarantine")
     nan_to_null(raw.filter(ok)).write.mode("errorifexists").parquet(f"{out}/observations")
     return spark.read.parquet(f"{out}/observations")
 
@@ -34,7 +36,8 @@ def ingest_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Labelled and unlabelled metadata as one object table with a label flag.
 
     A labelled row with a code outside the class table, and every row of an
-    id that occurs more than once across both tables, go to the quarantine.
+    id that occurs more than once across both tables, go to the quarantine
+    with the reason.
     """
     out = (out_dir or new_run_dir(spark, "ingest-metadata")).rstrip("/")
     train = nan_to_null(read_table(spark, data_dir, "train_metadata")).withColumn("labelled", F.lit(True))
@@ -42,14 +45,10 @@ def ingest_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = No
         .withColumn("target", F.lit(None).cast("int")).withColumn("labelled", F.lit(False))
     cols = ["object_id", *META_COLUMNS, "target", "labelled"]
     both = train.select(*cols).unionByName(test.select(*cols))
-    classes = read_table(spark, data_dir, "target_classes").select(F.col("class_code").alias("target"))
-    repeated = both.groupBy("object_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1) \
-        .select("object_id")
-    known = both.join(F.broadcast(classes.withColumn("_known", F.lit(True))), "target", "left")
-    bad_label = F.col("labelled") & F.col("_known").isNull()
-    flagged = known.join(repeated.withColumn("_repeated", F.lit(True)), "object_id", "left")
-    bad = bad_label | F.col("_repeated").isNotNull()
-    flagged.filter(bad).select(*cols).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    classes = read_table(spark, data_dir, "target_classes").select("class_code")
+    flagged = flag_metadata(both, classes, reason_col="reason")
+    bad = F.col("reason").isNotNull()
+    flagged.filter(bad).select(*cols, "reason").write.mode("errorifexists").parquet(f"{out}/quarantine")
     flagged.filter(~bad).select(*cols).write.mode("errorifexists").parquet(f"{out}/metadata")
     return spark.read.parquet(f"{out}/metadata")
 
