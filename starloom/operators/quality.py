@@ -4,8 +4,8 @@ keys, and how a feature table's columns compare between two tables.
 Each report is a handful of rows computed with partial aggregation, so the
 large inputs are scanned once and never shuffled row by row:
 
-* :func:`reason_counts` counts rows per quarantine reason of one table in a
-  single global aggregate and turns the counters into one row per reason;
+* :func:`reason_counts` counts rows per table and quarantine reason in a
+  single global aggregate and turns the counters into one row per pair;
 * :func:`key_load` counts rows per key and keeps the keys above a row
   threshold or above a share of all rows, so its output is bounded by
   ``1 / min_share`` plus the keys the skew threshold routes;
@@ -73,22 +73,29 @@ def flag_metadata(meta: DataFrame, class_codes: DataFrame, key: str = "object_id
     return flagged.withColumn(reason_col, reason).drop("_known", "_repeated")
 
 
-def reason_counts(df: DataFrame, reason: Column, reasons: Sequence[str], table: str) -> DataFrame:
-    """One row per reason: ``table_name, reason, rows, table_rows, share``.
+def reason_counts(df: DataFrame, reason: Column, reasons: Sequence[str], tables: Sequence[str],
+                  table_col: Column | None = None) -> DataFrame:
+    """One row per table and reason: ``table_name, reason, rows, table_rows, share``.
 
-    Every reason appears, with 0 when no row has it, so counts of successive
-    loads line up.  The counting is one global aggregate with partial
-    aggregation; only one row per input partition is exchanged.
+    ``df`` holds the rows of one table, or of several told apart by
+    ``table_col``.  Every (table, reason) pair appears, with 0 when no row has
+    it, so counts of successive loads line up.  All pairs are counted in one
+    global aggregate with partial aggregation: the input is read once and
+    only one row per input partition is exchanged.
     """
-    counters = [F.count_if(reason == F.lit(r)).alias(f"_r{i}") for i, r in enumerate(reasons)]
-    one = df.agg(F.count(F.lit(1)).alias("table_rows"), *counters)
-    entries = F.array(*[
-        F.struct(F.lit(r).alias("reason"), F.col(f"_r{i}").alias("rows")) for i, r in enumerate(reasons)
-    ])
-    return one.select(F.lit(table).alias("table_name"), F.inline(entries), "table_rows").select(
-        "table_name", "reason", "rows", "table_rows",
-        F.try_divide(F.col("rows").cast("double"), F.col("table_rows")).alias("share"),
-    )
+    def of(table: str) -> Column:
+        return F.lit(True) if table_col is None else table_col == F.lit(table)
+
+    counters, entries = [], []
+    for ti, t in enumerate(tables):
+        counters.append(F.count_if(of(t)).alias(f"_t{ti}"))
+        for ri, r in enumerate(reasons):
+            counters.append(F.count_if(of(t) & (reason == F.lit(r))).alias(f"_t{ti}_r{ri}"))
+            entries.append(F.struct(F.lit(t).alias("table_name"), F.lit(r).alias("reason"),
+                                    F.col(f"_t{ti}_r{ri}").alias("rows"), F.col(f"_t{ti}").alias("table_rows")))
+    one = df.agg(*counters)
+    return one.select(F.inline(F.array(*entries))).withColumn(
+        "share", F.try_divide(F.col("rows").cast("double"), F.col("table_rows")))
 
 
 def key_load(df: DataFrame, key: str, threshold: int, min_share: float) -> DataFrame:

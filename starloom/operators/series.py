@@ -184,35 +184,59 @@ def series_block(obs: DataFrame, value: str, features: list[str], hot: HotKeys =
     return joined.select(key, *out)
 
 
+def _band_aggregates(band_spec: Mapping, value: str, pos: str, size: str) -> list[Column]:
+    """Per-band aggregate expressions over rows whose non-NULL values carry
+    their 0-based position ``pos`` among the band's ``size`` values."""
+    exprs = []
+    n = F.count(value)
+    for k in [int(p["coeff"]) for p in band_spec.get("fft_coefficient", []) or []]:
+        theta = F.lit(2.0 * math.pi * k) * F.col(pos) / F.col(size)
+        re = F.sum(F.col(value) * F.cos(theta))
+        im = F.sum(F.col(value) * F.sin(theta))
+        exprs.append(F.when(n > 0, F.when(F.lit(k) <= F.floor(n / 2), F.hypot(re, im))).alias(f"fft{k}_abs"))
+    if "skewness" in band_spec:
+        exprs.append(skew_unbiased(value).alias("skew"))
+    if "kurtosis" in band_spec:
+        exprs.append(kurt_unbiased(value).alias("kurt"))
+    return exprs
+
+
 def per_band_features(obs: DataFrame, band_spec: Mapping, hot: HotKeys = NO_HOT_KEYS,
                       cols: SeriesColumns = DEFAULT_COLUMNS) -> DataFrame:
     """One row per (object, band) with a valid row: Fourier magnitudes by
     sample position and bias-corrected moments of the band's non-NULL values.
 
     |X_k| = |sum_j x_j exp(-2 pi i k j / n)|; NULL when k > n div 2 or the band
-    has no value.
+    has no value.  Normal objects take one pass: a running count of the
+    non-NULL values over the band order numbers them, and the aggregate on
+    (object, band) reuses the window's partitioning, so every valid row is
+    scanned and shuffled once and bands without values need no join.  Hot
+    objects are numbered on the range-partitioned layout.
     """
     key, band, value = cols.id, cols.band, cols.value
-    rows = obs.filter(F.col(value).isNotNull()).select(key, band, cols.time, value, cols.error)
-    exprs = []
-    coeffs = [int(p["coeff"]) for p in band_spec.get("fft_coefficient", []) or []]
-    if coeffs:
-        rows = ordered_neighbors(rows, [key, band], band_order(cols), hot)
-        n = F.count(F.lit(1))
-        for k in coeffs:
-            theta = F.lit(2.0 * math.pi * k) * F.col(POS) / F.col(SIZE)
-            re = F.sum(F.col(value) * F.cos(theta))
-            im = F.sum(F.col(value) * F.sin(theta))
-            exprs.append(F.when(n > 0, F.when(F.lit(k) <= F.floor(n / 2), F.hypot(re, im)))
-                         .alias(f"fft{k}_abs"))
-    if "skewness" in band_spec:
-        exprs.append(skew_unbiased(value).alias("skew"))
-    if "kurtosis" in band_spec:
-        exprs.append(kurt_unbiased(value).alias("kurt"))
     names = _band_feature_names(band_spec)
-    feats = rows.groupBy(key, band).agg(*exprs)
-    base = obs.select(key, band).distinct()
-    return base.join(feats, [key, band], "left").select(key, band, *names)
+    fourier = bool(band_spec.get("fft_coefficient"))
+    normal, hot_rows = hot.split(obs)
+    parts = []
+    if normal is not None:
+        rows = normal.select(key, band, cols.time, value, cols.error)
+        if fourier:
+            run = Window.partitionBy(key, band).orderBy(*band_order(cols)) \
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            rows = rows.withColumns({
+                "_bpos": F.when(F.col(value).isNotNull(), F.count(value).over(run) - 1),
+                "_bn": F.count(value).over(Window.partitionBy(key, band)),
+            })
+        parts.append(rows.groupBy(key, band).agg(*_band_aggregates(band_spec, value, "_bpos", "_bn"))
+                     .select(key, band, *names))
+    if hot_rows is not None:
+        rows = hot_rows.filter(F.col(value).isNotNull()).select(key, band, cols.time, value, cols.error)
+        if fourier:
+            rows = ordered_neighbors(rows, [key, band], band_order(cols), hot.for_hot_rows())
+        feats = rows.groupBy(key, band).agg(*_band_aggregates(band_spec, value, POS, SIZE))
+        base = hot_rows.select(key, band).distinct()
+        parts.append(base.join(feats, [key, band], "left").select(key, band, *names))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def pivot_bands(per_band: DataFrame, names: list[str], bands: tuple[int, ...] = BANDS,

@@ -65,16 +65,14 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     occurs more than once across both metadata tables.  A row is counted under
     the first reason it fails, so a table's counts add up to its quarantine.
     """
-    parts = []
-    for table in OBSERVATION_TABLES:
-        raw = read_table(spark, data_dir, table).select("mjd", "passband")
-        parts.append(reason_counts(raw, observation_reason(), observation_reasons(), table))
+    obs = _union([read_table(spark, data_dir, t).select("mjd", "passband", F.lit(t).alias("table_name"))
+                  for t in OBSERVATION_TABLES])
+    obs_counts = reason_counts(obs, observation_reason(), observation_reasons(), OBSERVATION_TABLES,
+                               F.col("table_name"))
     classes = read_table(spark, data_dir, "target_classes").select("class_code")
     flagged = flag_metadata(all_metadata(spark, data_dir), classes)
-    for table in METADATA_TABLES:
-        rows = flagged.filter(F.col("table_name") == F.lit(table))
-        parts.append(reason_counts(rows, F.col("_reason"), METADATA_REASONS, table))
-    return _union(parts)
+    meta_counts = reason_counts(flagged, F.col("_reason"), METADATA_REASONS, METADATA_TABLES, F.col("table_name"))
+    return obs_counts.unionByName(meta_counts)
 
 
 def _obs_reason_sql(table: str) -> str:

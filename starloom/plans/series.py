@@ -91,7 +91,10 @@ def band_fourier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def band_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (object, band): bias-corrected skewness and excess kurtosis of flux."""
+    """Per (object, band): bias-corrected skewness and excess kurtosis of flux.
+
+    Moments are partial aggregates, so a hot object is combined from many
+    tasks and needs no hot-object detection."""
     obs = valid_obs(spark, data_dir)
     return series.per_band_features(obs, {"skewness": None, "kurtosis": None})
 
