@@ -69,8 +69,8 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label split off, excluded columns dropped, features packed in the saved order."""
     table = basic_features(spark, data_dir)
     features = prep.feature_columns(table, prep.PERCEPTRON_EXCLUDED)
-    packed = prep.pack_features(table, features, keep=("object_id",))
-    return packed.join(table.select("object_id", F.col("target").alias("label")), "object_id")
+    packed = prep.pack_features(table, features, keep=("object_id", "target"))
+    return packed.select("object_id", "features", F.col("target").alias("label"))
 
 
 _SELECTED = ["flux_min", "flux_max", "flux_mean", "flux_median", "flux_std", "flux_skew", "flux_err_min",

@@ -89,6 +89,11 @@ def test_validity_filter_reaches_scan(spark, folder, module, name):
     assert all(f in pushed for f in VALIDITY), pushed
 
 
+def test_select_features_builds_the_table_once(spark, folder):
+    plan = tree(formatted_plan(prepare.select_features(spark, folder)))
+    assert plan.count("Scan parquet") == 2
+
+
 def test_single_object_lookup_is_pushed(spark, folder):
     plan = formatted_plan(series.select_series(spark, folder))
     assert "EqualTo(object_id,199999991)" in plan
