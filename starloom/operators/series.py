@@ -324,19 +324,24 @@ def single_pass_features(obs: DataFrame, spec: Mapping = DEFAULT_SERIES_SPEC, co
     extra = [c for c in ("flux_ratio_sq", "flux_by_flux_ratio_sq") if need_fbr]
     rows = data.select(*keep, *extra).repartition(key)
 
-    band_spec = spec.get("flux_passband")
-    if band_spec:
-        wb = Window.partitionBy(key, band).orderBy(*band_order(cols))
-        run = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = rows.withColumns({
-            "_bpos": F.when(F.col(value).isNotNull(), F.count(value).over(run) - 1),
-            "_bn": F.count(value).over(Window.partitionBy(key, band)),
-        })
-
     wo = Window.partitionBy(key).orderBy(*object_order(cols))
     upto = wo.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = wo.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(key)
+
+    band_spec = spec.get("flux_passband")
+    if band_spec:
+        # Among the rows of one band the object order (time, band, value,
+        # error) is the band order (time, value, error), so a running count
+        # of each band's values over the object order numbers them: every
+        # window shares one sort of the rows.
+        in_band = [F.when(F.col(band) == F.lit(b), F.col(value)) for b in bands]
+        slot = F.array_position(F.array(*[F.lit(b) for b in bands]), F.col(band)) - 1
+        rows = rows.withColumns({
+            "_bpos": F.when(F.col(value).isNotNull(),
+                            F.get(F.array(*[F.count(x).over(upto) for x in in_band]), slot) - 1),
+            "_bn": F.get(F.array(*[F.count(x).over(whole) for x in in_band]), slot),
+        })
     series_blocks = [b for b in spec if b not in ("flux_passband", "mjd_detected")]
     for i, v in enumerate(series_blocks):
         x = F.col(v)

@@ -89,6 +89,12 @@ def test_validity_filter_reaches_scan(spark, folder, module, name):
     assert all(f in pushed for f in VALIDITY), pushed
 
 
+@pytest.mark.parametrize("name", ["series_features_by_spec", "combine_feature_blocks"])
+def test_series_windows_share_one_sort(spark, folder, name):
+    plan = tree(formatted_plan(getattr(series, name)(spark, folder)))
+    assert len(re.findall(r"\bSort\b", plan)) == 1, plan
+
+
 def test_select_features_builds_the_table_once(spark, folder):
     plan = tree(formatted_plan(prepare.select_features(spark, folder)))
     assert plan.count("Scan parquet") == 2
