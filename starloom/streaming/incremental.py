@@ -37,9 +37,16 @@ Scorer = Callable[[DataFrame], DataFrame]
 HISTORY_BUCKETS = 64
 
 
-def observation_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of valid observations (NaN read as NULL) from Parquet files."""
-    raw = spark.readStream.schema(OBSERVATIONS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def observation_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
+    """A stream of valid observations (NaN read as NULL) from Parquet files.
+
+    ``files_per_batch`` caps the files a batch takes; ``None`` takes every
+    file available when the batch starts.
+    """
+    reader = spark.readStream.schema(OBSERVATIONS)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    raw = reader.parquet(source)
     return nan_to_null(raw.filter(valid_measurement()))
 
 
@@ -50,7 +57,7 @@ def _run(stream: DataFrame, fn, checkpoint: str) -> None:
 
 
 def run_incremental_scoring(spark: SparkSession, source: str, scorer: Scorer, staging: str, checkpoint: str,
-                            files_per_batch: int = 1) -> None:
+                            files_per_batch: int | None = 1) -> None:
     """Score each arriving batch on its own rows and stage the scores by batch id."""
     stage = StagingTable(spark, staging)
 
@@ -100,7 +107,7 @@ class HistoryTable:
 
 
 def run_whole_series_scoring(spark: SparkSession, source: str, scorer: Scorer, history: str, staging: str,
-                             checkpoint: str, files_per_batch: int = 1) -> None:
+                             checkpoint: str, files_per_batch: int | None = 1) -> None:
     """Store each batch, rescore the objects it touched on their whole stored
     history, and stage those scores by batch id."""
     store = HistoryTable(spark, history)
