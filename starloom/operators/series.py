@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ..config import BANDS, DEFAULT_COLUMNS, SeriesColumns
 from ..functions.stats import kurt_unbiased, skew_unbiased
 from .aggregates import with_signal_to_noise
-from .skew import NO_HOT_KEYS, POS, SIZE, HotKeys, ordered_neighbors, with_group_mean
+from .skew import NO_HOT_KEYS, POS, SIZE, HotKeys, ordered_neighbors, sequence_positions, with_group_mean
 
 RUN_ABOVE = "longest_strike_above_mean"
 RUN_BELOW = "longest_strike_below_mean"
@@ -434,19 +434,61 @@ def series_features_by_blocks(obs: DataFrame, spec: Mapping = DEFAULT_SERIES_SPE
     return joined.select(key, *series_columns(spec, bands))
 
 
+# Rows per time-contiguous piece when a hot group is reduced piecewise.
+PIECE_ROWS = 100_000
+
+
 def custom_series_function(obs: DataFrame, fn: Callable, result_schema: str, by_band: bool = True,
-                           cols: SeriesColumns = DEFAULT_COLUMNS) -> DataFrame:
+                           cols: SeriesColumns = DEFAULT_COLUMNS, hot: HotKeys = NO_HOT_KEYS,
+                           partial: Callable | None = None, merge: Callable | None = None,
+                           state_schema: str | None = None, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Apply a user function to each object's (and band's) time-ordered rows.
 
     ``fn`` gets a pandas DataFrame of one group, sorted by time, and returns a
     pandas DataFrame matching ``result_schema``.  This is the extension point
     for features Spark has no expression for; built-in features never use it.
+
+    A hot object's group is too large for one task, so for hot objects the
+    function must also come in mergeable form: ``partial`` gets one
+    time-contiguous piece of at most ``piece_rows`` rows of a group (laid out
+    by range partitioning) and returns state rows matching ``state_schema``;
+    ``merge`` gets a group's states ordered by piece (with the key columns
+    and ``_piece``) and returns the group's result.  Without them a hot
+    object is an error rather than a task that cannot hold its group.
     """
     keys = [cols.id, cols.band] if by_band else [cols.id]
     sort_cols = [cols.time, cols.band, cols.value, cols.error]
 
-    def run(pdf):
-        return fn(pdf.sort_values(sort_cols, na_position="last", kind="mergesort").reset_index(drop=True))
+    def in_order(pdf):
+        return pdf.sort_values(sort_cols, na_position="last", kind="mergesort").reset_index(drop=True)
 
-    return obs.groupBy(*keys).applyInPandas(run, schema=result_schema)
+    def run(pdf):
+        return fn(in_order(pdf))
 
+    normal, hot_rows = hot.split(obs)
+    parts = []
+    if normal is not None:
+        parts.append(normal.groupBy(*keys).applyInPandas(run, schema=result_schema))
+    if hot_rows is not None:
+        if partial is None or merge is None or state_schema is None:
+            raise ValueError(f"objects {list(hot.values)[:5]} exceed the skew threshold; a whole-series function "
+                             "needs partial, merge and state_schema to reduce them piecewise")
+        key_fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in obs.schema.fields if f.name in keys)
+        states_schema = f"{key_fields}, _piece long, {state_schema}"
+
+        def run_piece(pdf):
+            state = partial(in_order(pdf.drop(columns=["_piece"])))
+            for k in keys:
+                state[k] = pdf[k].iloc[0]
+            state["_piece"] = int(pdf["_piece"].iloc[0])
+            return state
+
+        def run_merge(states):
+            return merge(states.sort_values("_piece", kind="mergesort").reset_index(drop=True))
+
+        positioned = sequence_positions(hot_rows, keys, object_order(cols))
+        pieces = positioned.withColumn("_piece", F.floor(F.col(POS) / F.lit(piece_rows)).cast("long")) \
+            .drop(POS, SIZE)
+        states = pieces.groupBy(*keys, "_piece").applyInPandas(run_piece, schema=states_schema)
+        parts.append(states.groupBy(*keys).applyInPandas(run_merge, schema=result_schema))
+    return reduce(DataFrame.unionByName, parts)

@@ -431,24 +431,67 @@ FROM g LEFT JOIN n ON n.object_id = g.object_id AND n.passband = g.passband AND
 """
 
 
-def trend_and_spread(group):
-    """Example user function: per (object, band), the least-squares slope of
-    flux over time and the share of values more than one deviation from the
-    mean.  ``group`` is one group's rows in time order (pandas)."""
-    import numpy as np
+# Per-piece state of the trend example: count, means of time and flux, and
+# the centred second moments and co-moment.
+TREND_STATE_SCHEMA = "n long, mean_t double, mean_x double, m2_t double, m2_x double, c_tx double"
+TREND_SCHEMA = "object_id long, passband int, n long, flux_slope double, residual_std double"
+
+
+def trend_partial(group):
+    """Example user function, partial form: moments of one time-ordered piece
+    of a group's non-NULL flux values (pandas in, one state row out)."""
     import pandas as pd
     rows = group[group["flux"].notna()]
     t = rows["mjd"].to_numpy(dtype=float)
     x = rows["flux"].to_numpy(dtype=float)
-    slope = float(np.polyfit(t - t.mean(), x, 1)[0]) if len(x) >= 2 and np.ptp(t) > 0 else None
-    beyond = float(np.mean(np.abs(x - x.mean()) > x.std(ddof=1))) if len(x) >= 2 else None
-    return pd.DataFrame({"object_id": [int(group["object_id"].iloc[0])],
-                         "passband": [int(group["passband"].iloc[0])],
-                         "n": [int(len(x))], "flux_slope": [slope], "beyond_1_std": [beyond]})
+    n = len(x)
+    mt, mx = (float(t.mean()), float(x.mean())) if n else (0.0, 0.0)
+    return pd.DataFrame({"n": [n], "mean_t": [mt], "mean_x": [mx], "m2_t": [float(((t - mt) ** 2).sum())],
+                         "m2_x": [float(((x - mx) ** 2).sum())], "c_tx": [float(((t - mt) * (x - mx)).sum())]})
+
+
+def trend_merge(states):
+    """Example user function, merge form: combine piece moments (pairwise
+    update of means and co-moments) into the least-squares slope of flux over
+    time and the deviation of flux around that line."""
+    import math
+
+    import pandas as pd
+    n, mt, mx, m2t, m2x, ctx = 0, 0.0, 0.0, 0.0, 0.0, 0.0
+    for r in states.itertuples(index=False):
+        if r.n == 0:
+            continue
+        total = n + r.n
+        dt, dx = r.mean_t - mt, r.mean_x - mx
+        w = n * r.n / total
+        m2t += r.m2_t + dt * dt * w
+        m2x += r.m2_x + dx * dx * w
+        ctx += r.c_tx + dt * dx * w
+        mt += dt * r.n / total
+        mx += dx * r.n / total
+        n = total
+    slope = ctx / m2t if n >= 2 and m2t > 0 else None
+    scatter = math.sqrt(max(m2x - ctx * ctx / m2t, 0.0) / (n - 2)) if n >= 3 and m2t > 0 else None
+    return pd.DataFrame({"object_id": [int(states["object_id"].iloc[0])],
+                         "passband": [int(states["passband"].iloc[0])],
+                         "n": [n], "flux_slope": [slope], "residual_std": [scatter]})
+
+
+def trend_and_scatter(group):
+    """Example user function: per (object, band), the least-squares slope of
+    flux over time and the deviation of flux around that line.  ``group`` is
+    one group's rows in time order (pandas); the whole group is one piece."""
+    state = trend_partial(group)
+    state["object_id"] = group["object_id"].iloc[0]
+    state["passband"] = group["passband"].iloc[0]
+    return trend_merge(state)
 
 
 def custom_series_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A user function applied to each object's band series in time order."""
+    """A user function applied to each object's band series in time order.
+
+    Hot objects are reduced piecewise with the function's mergeable form, so
+    no task holds a whole hot series."""
     obs = valid_obs(spark, data_dir)
-    schema = "object_id long, passband int, n long, flux_slope double, beyond_1_std double"
-    return series.custom_series_function(obs, trend_and_spread, schema, by_band=True)
+    return series.custom_series_function(obs, trend_and_scatter, TREND_SCHEMA, by_band=True, hot=hot_objects(obs),
+                                         partial=trend_partial, merge=trend_merge, state_schema=TREND_STATE_SCHEMA)
