@@ -141,13 +141,13 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def profile_drift(reference: DataFrame, current: DataFrame) -> DataFrame:
-    """Two column profiles side by side with the standardized mean shift
-    ``(current mean - reference mean) / reference std`` (NULL for a zero or
-    missing deviation)."""
-    ref = reference.select("position", "feature", F.col("mean").alias("train_mean"),
-                           F.col("std").alias("train_std"), F.col("missing").alias("train_missing"))
-    cur = current.select("feature", F.col("mean").alias("test_mean"), F.col("std").alias("test_std"),
-                         F.col("missing").alias("test_missing"))
+def profile_drift(train_profile: DataFrame, test_profile: DataFrame) -> DataFrame:
+    """The column profiles of the training and the scoring table side by side,
+    with the standardized mean shift ``(test mean - train mean) / train std``
+    (NULL for a zero or missing deviation)."""
+    ref = train_profile.select("position", "feature", F.col("mean").alias("train_mean"),
+                               F.col("std").alias("train_std"), F.col("missing").alias("train_missing"))
+    cur = test_profile.select("feature", F.col("mean").alias("test_mean"), F.col("std").alias("test_std"),
+                              F.col("missing").alias("test_missing"))
     shift = F.when(F.col("train_std") > 0, (F.col("test_mean") - F.col("train_mean")) / F.col("train_std"))
     return ref.join(cur, "feature", "full").withColumn("mean_shift", shift)
