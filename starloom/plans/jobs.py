@@ -282,7 +282,12 @@ def perceptron_training(table: DataFrame, k: int, hidden: Sequence[int] = MLP_HI
     return PerceptronRun(oof, models, tr.loss_curves(models, folds), preprocess, features)
 
 
-def mlp_job(spark: SparkSession, data_dir: str, table_fn: Callable, model_name: str, k: int = 3) -> DataFrame:
+def mlp_job(spark: SparkSession, data_dir: str, table_fn: Callable, model_name: str,
+            k: int = tr.MLP_FOLDS_FULL) -> DataFrame:
+    """Impute and scale with training constants, train one perceptron per
+    stratified fold (20 by default), save constants, models, loss curves and
+    the pooled out-of-fold score, and score every unlabelled object with the
+    fold ensemble."""
     out = new_run_dir(spark, model_name)
     run = perceptron_training(table_fn(spark, data_dir, "train"), k)
     run.preprocess.write().save(f"{out}/preprocess")
