@@ -271,6 +271,30 @@ def ovr_probabilities(rows: DataFrame, class_models: Sequence, keep: Sequence[st
     return out.select(*keep, probs.alias("probability"))
 
 
+def ensemble_by_union(rows: DataFrame, models: Sequence, key: str, scorer: Callable | None = None,
+                      n_classes: int = len(CLASS_CODES)) -> DataFrame:
+    """Equal-weight mean of several models' probability arrays, each model
+    scoring the rows in its own projection.
+
+    The per-model rows are unioned and averaged per key in one hash
+    aggregate with partial aggregation, so a large ensemble (for example
+    one-vs-rest boosters for every class of every fold) never builds one
+    projection too large to compile.  ``rows`` should be materialized by the
+    caller: every model reads it.
+    """
+    def one(i, m):
+        if scorer is not None:
+            scored = scorer(m, rows, "_p")
+        else:
+            scored = m.setProbabilityCol("_prob").setRawPredictionCol("_raw").setPredictionCol("_pred") \
+                .transform(rows).withColumn("_p", vector_to_array(F.col("_prob")))
+        return scored.select(key, *[F.col("_p")[c].alias(f"_c{c}") for c in range(n_classes)])
+
+    stacked = reduce(DataFrame.unionByName, [one(i, m) for i, m in enumerate(models)])
+    means = stacked.groupBy(key).agg(*[F.avg(f"_c{c}").alias(f"_c{c}") for c in range(n_classes)])
+    return means.select(key, F.array(*[F.col(f"_c{c}") for c in range(n_classes)]).alias("probability"))
+
+
 def ensemble_probabilities(rows: DataFrame, models: Sequence, keep: Sequence[str],
                            scorer: Callable | None = None) -> DataFrame:
     """Equal-weight mean of several models' probability arrays, computed by

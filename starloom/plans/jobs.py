@@ -373,9 +373,10 @@ def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosted_engineered_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted fold ensemble on engineered features; predictions per unlabelled object."""
+    """Boosted fold ensemble over 10 stratified folds on engineered features;
+    predictions per unlabelled object."""
     out = new_run_dir(spark, "lgbm")
-    train, oof, curves, by_fold = _boosted(spark, data_dir)
+    train, oof, curves, by_fold = _boosted(spark, data_dir, k=tr.BOOST_FOLDS_FULL)
     spark.createDataFrame(curves, "fold int, round int, train_loss double, valid_loss double") \
         .write.parquet(f"{out}/fold_losses")
     for k, results in by_fold.items():
@@ -385,13 +386,16 @@ def boosted_engineered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     score = pooled_score(oof)
     write_table(fold_scores(oof), f"{out}/oof_scores.csv", fmt="csv")
     test = scoring_rows(spark, data_dir, engineered_table(spark, data_dir, "test"))
-    test = tr.assemble(prep.impute_zero(test, train.features), train.features)
+    test = _materialize(tr.assemble(prep.impute_zero(test, train.features), train.features)
+                        .select("object_id", tr.FEATURES))
 
     def score_fold(models, rows, name):
-        out_rows = tr.ovr_probabilities(rows, [m[0] for m in models], rows.columns)
+        out_rows = tr.ovr_probabilities(rows, [m[0] for m in models], ["object_id"])
         return out_rows.withColumnRenamed("probability", name)
 
-    probs = tr.ensemble_probabilities(test, [by_fold[k] for k in sorted(by_fold)], ["object_id"], scorer=score_fold)
+    # Each fold scores in its own projection (14 boosters), and the folds
+    # are averaged by one aggregate on the id.
+    probs = tr.ensemble_by_union(test, [by_fold[k] for k in sorted(by_fold)], "object_id", scorer=score_fold)
     return finish_predictions(spark, probs, "lgbm", score, out)
 
 

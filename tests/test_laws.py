@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from frames import scale_dir
 from starloom.config import class_columns
 from starloom.operators import prepare
+from starloom.operators import training as tr
 from starloom.plans import common, jobs
 from starloom.plans import prepare as prep_plans
 from starloom.sources.sinks import StagingTable, read_predictions, write_predictions
@@ -171,3 +172,18 @@ def test_loss_curves_are_consecutive(spark, name):
     for _, g in curves.groupby("fold"):
         assert list(g.sort_values("iteration").iteration) == list(range(1, len(g) + 1))
         assert (g.loss > 0).all()
+
+
+def test_ensemble_by_union_equals_chained_ensemble(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import Vectors
+    # Made-up points in three classes.
+    rows = [(i, float(i % 3), Vectors.dense([float(i % 3) + 0.1 * (i % 7), float(i % 5)])) for i in range(60)]
+    df = spark.createDataFrame(rows, ["object_id", "label", "features"])
+    models = [LogisticRegression(maxIter=20, regParam=r).fit(df) for r in (0.01, 0.1, 1.0)]
+    chained = {r.object_id: r.probability for r in tr.ensemble_probabilities(df, models, ["object_id"]).collect()}
+    unioned = {r.object_id: r.probability for r in
+               tr.ensemble_by_union(df, models, "object_id", n_classes=3).collect()}
+    assert set(chained) == set(unioned) == set(range(60))
+    for k in chained:
+        assert all(abs(a - b) < 1e-12 for a, b in zip(chained[k], unioned[k]))
