@@ -7,7 +7,7 @@ import pytest
 
 from frames import assert_frames_match, duck, duck_frame, scale_dir, to_pandas
 from starloom.config import HOT_GROUP_ROWS_CONF
-from starloom.plans import features, series
+from starloom.plans import features, quality, series
 
 CASES = [
     (features, "agg_median", "AGG_MEDIAN_SQL", ["object_id"]),
@@ -18,6 +18,7 @@ CASES = [
     (series, "adaptive_step", "ADAPTIVE_STEP_SQL", ["object_id"]),
     (series, "band_fourier", "BAND_FOURIER_SQL", ["object_id", "passband"]),
     (series, "band_moments", "BAND_MOMENTS_SQL", ["object_id", "passband"]),
+    (quality, "feature_drift", "FEATURE_DRIFT_SQL", ["feature"]),
     (series, "bin_series", "BIN_SERIES_SQL", ["object_id", "passband", "bin"]),
     (series, "normalize_bands", "NORMALIZE_BANDS_SQL", ["object_id", "passband", "bin"]),
 ]
