@@ -10,7 +10,9 @@ large inputs are scanned once and never shuffled row by row:
   threshold or above a share of all rows, so its output is bounded by
   ``1 / min_share`` plus the keys the skew threshold routes;
 * :func:`column_profile` gives mean, deviation and missing share of many
-  columns in one global aggregate, one row per column.
+  columns in one global aggregate, one row per column;
+* :func:`group_profile` gives the same figures per group of a key beside
+  the overall ones, from one rollup aggregate.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from ..config import BANDS, DEFAULT_COLUMNS, SeriesColumns
 
@@ -116,31 +119,66 @@ def key_load(df: DataFrame, key: str, threshold: int, min_share: float) -> DataF
     )
 
 
-def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: ``position, feature, mean, std, missing, rows``.
-
-    ``std`` is the population deviation (the one a standard scaler divides
-    by); ``missing`` is the share of rows whose value is NULL or NaN.  All
-    columns are profiled in one global aggregate with partial aggregation.
-    """
+def _profile_aggs(columns: Sequence[str]) -> list[Column]:
+    """Row count, then mean, population deviation and present count of each
+    column; NaN counts as missing."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
         x = F.nanvl(x, F.lit(None).cast(T.DoubleType()))
         aggs += [F.avg(x).alias(f"_m{i}"), F.stddev_pop(x).alias(f"_s{i}"), F.count(x).alias(f"_c{i}")]
-    one = df.agg(*aggs)
+    return aggs
+
+
+def _unpivot_profile(wide: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Turn the counters of :func:`_profile_aggs` into one row per column."""
     entries = F.array(*[
         F.struct(F.lit(i).alias("position"), F.lit(c).alias("feature"), F.col(f"_m{i}").alias("mean"),
                  F.col(f"_s{i}").alias("std"), F.col(f"_c{i}").alias("present"))
         for i, c in enumerate(columns)
     ])
-    return one.select(F.inline(entries), "_rows").select(
-        "position", "feature", "mean", "std",
+    return wide.select(*keep, F.inline(entries), "_rows").select(
+        *keep, "position", "feature", "mean", "std",
         F.try_divide((F.col("_rows") - F.col("present")).cast("double"), F.col("_rows")).alias("missing"),
         F.col("_rows").alias("rows"),
     )
 
 
+def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column: ``position, feature, mean, std, missing, rows``.
+
+    ``std`` is the population deviation (the one a standard scaler divides
+    by); ``missing`` is the share of rows whose value is NULL or NaN.  All
+    columns are profiled in one global aggregate with partial aggregation.
+    """
+    return _unpivot_profile(df.agg(*_profile_aggs(columns)), columns)
+
+
+def group_profile(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """One row per group and column: the group's ``mean, std, missing,
+    rows`` beside the same figures over all rows (``all_mean, all_std``)
+    and ``gap``, the group mean's distance from the overall mean in overall
+    deviations (NULL for a zero or missing deviation).
+
+    Groups and the grand total come from one rollup aggregate with partial
+    aggregation, so each input row is read once and only the per-task
+    counters are shuffled.  The output has (groups + 1) x columns rows; the
+    total is attached with a window over those rows, keyed by the column.
+    Rows with a NULL key are left out.
+    """
+    wide = (df.where(F.col(key).isNotNull()).rollup(key)
+            .agg(*_profile_aggs(columns), F.grouping(key).alias("_total")))
+    long = _unpivot_profile(wide, columns, keep=[key, "_total"])
+    per_column = Window.partitionBy("position")
+    total = (F.col("_total") == 1)
+    all_mean = F.max(F.when(total, F.col("mean"))).over(per_column)
+    all_std = F.max(F.when(total, F.col("std"))).over(per_column)
+    return (long.select("*", all_mean.alias("all_mean"), all_std.alias("all_std"))
+            .where(~total)
+            .withColumn("gap", F.when(F.col("all_std") > 0, (F.col("mean") - F.col("all_mean")) / F.col("all_std")))
+            .drop("_total"))
+
+
 def profile_drift(train_profile: DataFrame, test_profile: DataFrame) -> DataFrame:
     """The column profiles of the training and the scoring table side by side,
     with the standardized mean shift ``(test mean - train mean) / train std``

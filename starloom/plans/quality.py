@@ -8,6 +8,9 @@
 * :func:`feature_drift` sets the engineered feature columns of labelled and
   unlabelled objects side by side, to check that scoring data looks like the
   training data before a model is applied to it.
+* :func:`class_profiles` profiles the same columns per training class
+  beside the overall figures, to see which features separate the classes
+  and to spot suspicious labels.
 
 Each function takes ``(spark, data_dir)``; the ``*_SQL`` constants state the
 same results in DuckDB SQL.
@@ -23,8 +26,8 @@ from pyspark.sql import functions as F
 from ..config import HOT_GROUP_ROWS
 from ..operators.aggregates import ENGINEERED_SAMPLING, RATIO_COLUMNS, engineered_aggregates, spec_columns
 from ..operators.quality import (
-    METADATA_REASONS, column_profile, flag_metadata, key_load, observation_reason, observation_reasons,
-    profile_drift, reason_counts,
+    METADATA_REASONS, column_profile, flag_metadata, group_profile, key_load, observation_reason,
+    observation_reasons, profile_drift, reason_counts,
 )
 from ..session import hot_group_rows
 from ..sources.schemas import META_COLUMNS
@@ -147,13 +150,15 @@ UNION ALL
 """
 
 
-def _object_features(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
+def _object_features(spark: SparkSession, data_dir: str, which: str, label: bool = False) -> DataFrame:
     """Engineered and sampling features of the objects with valid
-    observations, with their metadata (NULL where an object has none)."""
+    observations, with their metadata (NULL where an object has none) and,
+    with ``label``, the training target."""
     obs = valid_obs(spark, data_dir, which)
     feats = engineered_aggregates(obs, ENGINEERED_SAMPLING, hot=detect_hot_objects(obs))
-    meta = metadata(spark, data_dir, which).select("object_id", *META_COLUMNS)
-    return feats.join(meta, "object_id", "left").select("object_id", *DRIFT_COLUMNS)
+    extra = ["target"] if label else []
+    meta = metadata(spark, data_dir, which).select("object_id", *META_COLUMNS, *extra)
+    return feats.join(meta, "object_id", "left").select("object_id", *DRIFT_COLUMNS, *extra)
 
 
 # The profiled columns: every engineered and sampling feature, the flux
@@ -208,3 +213,48 @@ def feature_drift_sql(columns: list[str]) -> str:
 
 
 FEATURE_DRIFT_SQL = feature_drift_sql(DRIFT_COLUMNS)
+
+
+def class_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per training class and feature column, in class and table order: the
+    class's objects, mean, population deviation and missing share, the
+    overall mean and deviation over all labelled objects, and ``gap``, the
+    class mean's distance from the overall mean in overall deviations.
+
+    The objects are the labelled ones with valid observations, and the
+    columns those of :func:`feature_drift`.  Classes and the overall figures
+    come from one rollup aggregate over the per-object table; the result has
+    (classes + 1) x columns rows before the overall row is folded in.
+    """
+    feats = _object_features(spark, data_dir, "train", label=True)
+    prof = group_profile(feats, "target", DRIFT_COLUMNS)
+    return prof.orderBy("target", "position").select(
+        "target", "feature", F.col("rows").alias("objects"), "mean", "std", "missing", "all_mean", "all_std",
+        "gap")
+
+
+def class_profiles_sql(columns: list[str]) -> str:
+    """DuckDB: the per-class profile table for the given feature columns."""
+    meta_cols = ", ".join(f"m.{c}" for c in META_COLUMNS)
+    src = f"""SELECT f.*, {meta_cols}, m.target FROM ({engineered_sql(VALID_TRAIN_OBS, sampling=True)}) f
+              JOIN ({meta_sql('train_metadata')}) m USING (object_id) WHERE m.target IS NOT NULL"""
+    per_class, overall = [], []
+    for i, c in enumerate(columns):
+        x = f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+        per_class.append(
+            f"SELECT target, {i} AS position, '{c}' AS feature, count(*) AS objects, avg({x}) AS mean, "
+            f"stddev_pop({x}) AS std, (count(*) - count({x}))::DOUBLE / count(*) AS missing "
+            f"FROM src GROUP BY target")
+        overall.append(f"SELECT {i} AS position, avg({x}) AS all_mean, stddev_pop({x}) AS all_std FROM src")
+    return f"""
+    WITH src AS ({src}),
+    c AS ({chr(10).join(["UNION ALL " + q if k else q for k, q in enumerate(per_class)])}),
+    a AS ({chr(10).join(["UNION ALL " + q if k else q for k, q in enumerate(overall)])})
+    SELECT target, feature, objects, mean, std, missing, all_mean, all_std,
+           CASE WHEN all_std > 0 THEN (mean - all_mean) / all_std END AS gap
+    FROM c JOIN a USING (position)
+    ORDER BY target, position
+    """
+
+
+CLASS_PROFILES_SQL = class_profiles_sql(DRIFT_COLUMNS)

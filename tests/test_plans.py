@@ -38,7 +38,7 @@ DECLARATIVE = [
         "distinct_keys", "class_counts", "observations_for_fold", "union_batches", "select_features",
         "impute_zero", "impute_mean", "standardize", "encode_labels", "class_weights", "stratified_folds",
         "approximate_folds", "training_batches")
-] + [(quality, n) for n in ("quarantine_report", "hot_objects", "feature_drift")]
+] + [(quality, n) for n in ("quarantine_report", "hot_objects", "feature_drift", "class_profiles")]
 
 # Per-object blocks whose measurements are shuffled exactly once.
 ONE_EXCHANGE = [
@@ -118,3 +118,12 @@ def test_quarantine_report_scans_observations_once(spark, folder):
     plan = formatted_plan(quality.quarantine_report(spark, folder))
     assert re.findall(r"ReadSchema: (struct<[^\n]*>)", plan).count("struct<mjd:double,passband:int>") == 2
     assert "Window" not in tree(plan)
+
+
+def test_class_profiles_reads_each_table_once(spark, folder):
+    # Classes and the overall row come from one rollup over the per-object
+    # table; the observations are shuffled once (by object) before it.
+    body = tree(formatted_plan(quality.class_profiles(spark, folder)))
+    assert body.count("Scan parquet") == 2
+    assert body.count("Expand") == 1
+    assert body.count("Window") == 1

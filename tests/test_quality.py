@@ -11,6 +11,7 @@ import pytest
 
 from frames import assert_frames_match, duck, duck_frame, scale_dir, to_pandas
 from starloom.plans import ingest, quality
+from starloom.plans.common import VALID_TRAIN_OBS
 from starloom.sources.schemas import SCHEMAS
 
 NAN = float("nan")
@@ -59,6 +60,7 @@ REPORTS = [
     ("quarantine_report", "QUARANTINE_REPORT_SQL", ["table_name", "reason"]),
     ("hot_objects", "HOT_OBJECTS_SQL", ["table_name", "object_id"]),
     ("feature_drift", "FEATURE_DRIFT_SQL", ["feature"]),
+    ("class_profiles", "CLASS_PROFILES_SQL", ["target", "feature"]),
 ]
 
 
@@ -129,3 +131,38 @@ def test_feature_drift_brute_force(spark, small_dir):
     assert got.loc["ra", "train_std"] == 0 and pd.isna(got.loc["ra", "mean_shift"])
     shift = (got.loc["flux_mean", "test_mean"] - fm.mean()) / fm.std(ddof=0)
     assert math.isclose(got.loc["flux_mean", "mean_shift"], shift)
+
+
+def test_class_profiles_known(spark, small_dir):
+    got = quality.class_profiles(spark, small_dir).toPandas()
+    # Object 10's class has no training observations, so only 90 and 99 remain.
+    assert sorted(got.target.unique()) == [90, 99]
+    assert list(got[got.target == 90].feature) == quality.DRIFT_COLUMNS
+    flux = got[got.feature == "flux_mean"].set_index("target")
+    # One object per class: flux means 1.5 and 5.0, overall 3.25 with deviation 1.75.
+    assert (flux.objects == 1).all()
+    assert math.isclose(flux.loc[90, "mean"], 1.5) and flux.loc[90, "std"] == 0
+    assert math.isclose(flux.loc[90, "all_mean"], 3.25) and math.isclose(flux.loc[90, "all_std"], 1.75)
+    assert math.isclose(flux.loc[90, "gap"], -1.0) and math.isclose(flux.loc[99, "gap"], 1.0)
+    # Both objects have at least two rows, so their flux deviation is present.
+    assert (got[got.feature == "flux_std"].missing == 0).all()
+    # Constant metadata: zero overall deviation, so no gap.
+    ra = got[got.feature == "ra"]
+    assert (ra.all_std == 0).all() and ra.gap.isna().all()
+
+
+def test_class_profiles_overall_equals_drift(spark):
+    # The overall figures are those of the labelled side of the drift report
+    # whenever every labelled object has a class.
+    folder = scale_dir("sf0.01")
+    prof = quality.class_profiles(spark, folder).toPandas()
+    drift = quality.feature_drift(spark, folder).toPandas().set_index("feature")
+    overall = prof.groupby("feature")[["all_mean", "all_std"]].first()
+    for f in quality.DRIFT_COLUMNS:
+        assert overall.loc[f, "all_mean"] == pytest.approx(drift.loc[f, "train_mean"], rel=1e-9, abs=1e-12, nan_ok=True)
+        assert overall.loc[f, "all_std"] == pytest.approx(drift.loc[f, "train_std"], rel=1e-9, abs=1e-12, nan_ok=True)
+    # Class object counts add up to the labelled objects with valid observations.
+    want = duck_frame(duck(folder), f"""
+        SELECT count(DISTINCT o.object_id) AS n FROM ({VALID_TRAIN_OBS}) o
+        JOIN train_metadata m USING (object_id) WHERE m.target IS NOT NULL""").n[0]
+    assert prof.groupby("target").objects.first().sum() == want
