@@ -4,6 +4,10 @@ loss = -sum_c w_c * L_c / sum_c w_c, where L_c is the mean over objects of
 true class c of ln(clip(p_true)), and only classes present count.  Rows are
 not renormalised.  The per-class means are one aggregation; the weighted sum
 runs over one row per class.
+
+:func:`calibration_table` checks the probabilities themselves: per class and
+probability bin, the mean predicted probability against the observed share
+of objects of that class.
 """
 
 from __future__ import annotations
@@ -68,3 +72,37 @@ def class_weight_map(classes: DataFrame, code_col: str = "class_code", weight_co
     """The class table as a dict.  It holds one row per class, so collecting it
     is bounded by the number of classes."""
     return {int(r[code_col]): float(r[weight_col]) for r in classes.select(code_col, weight_col).collect()}
+
+
+def calibration_table(df: DataFrame, prob_col: str = "probability", target_col: str = "target",
+                      codes: Sequence[int] = CLASS_CODES, bins: int = 10) -> DataFrame:
+    """Per class and probability bin: ``class_code, bin, lower, upper,
+    objects, mean_predicted, observed_rate, gap``, ordered by class and bin.
+
+    Every labelled row contributes its probability of each class to that
+    class's bin ``floor(p * bins)`` (the last bin includes 1.0), so the bins
+    are the tenths 0-0.1, ..., 0.9-1.0 by default.  ``observed_rate`` is the
+    share of the bin's rows whose label is the class; ``gap`` is
+    ``observed_rate - mean_predicted``, positive where the model is
+    underconfident.  Rows without a label or with a missing probability are
+    left out; empty bins have no row.
+
+    Each row becomes one entry per class and a partial aggregation keyed by
+    (class, bin) combines them, so only classes x bins counters per task are
+    shuffled whatever the number of objects.
+    """
+    code_arr = F.array(*[F.lit(int(c)) for c in codes])
+    entries = F.transform(F.col(prob_col), lambda p, i: F.struct(
+        F.element_at(code_arr, i + 1).alias("class_code"), p.cast("double").alias("p")))
+    long = (df.where(F.col(target_col).isNotNull())
+            .select(F.col(target_col).alias("_target"), F.inline(entries))
+            .where(F.col("p").isNotNull()))
+    b = F.least(F.floor(F.col("p") * bins).cast("int"), F.lit(bins - 1))
+    hit = (F.col("_target") == F.col("class_code")).cast("double")
+    return (long.groupBy("class_code", b.alias("bin"))
+            .agg(F.count(F.lit(1)).alias("objects"), F.avg("p").alias("mean_predicted"),
+                 F.avg(hit).alias("observed_rate"))
+            .select("class_code", "bin", (F.col("bin") / F.lit(float(bins))).alias("lower"),
+                    ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"), "objects", "mean_predicted",
+                    "observed_rate", (F.col("observed_rate") - F.col("mean_predicted")).alias("gap"))
+            .orderBy("class_code", "bin"))

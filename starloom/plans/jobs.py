@@ -30,7 +30,7 @@ from ..operators import prepare as prep
 from ..operators import training as tr
 from ..operators.aggregates import BASIC, BASIC_SAMPLING, ENGINEERED, ENGINEERED_SAMPLING, aggregate_by_spec, \
     join_metadata
-from ..operators.metrics import fold_scores, weighted_log_loss
+from ..operators.metrics import calibration_table, fold_scores, weighted_log_loss
 from ..operators.scoring import probability_columns, unknown_class_score
 from ..operators.series import DEFAULT_SERIES_SPEC
 from ..session import checkpoint_dir
@@ -179,6 +179,14 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return oof.select("object_id", F.col("fold").cast("int"), "target", "probability")
 
 
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per class and tenth of out-of-fold probability, the mean predicted
+    probability against the observed share of that class, to check that the
+    forest's probabilities are calibrated before the unknown-class score and
+    the submission are built on them."""
+    return calibration_table(out_of_fold_predictions(spark, data_dir))
+
+
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest fitted on all labelled objects, saved with its feature list and
     reloaded; its class probabilities for the labelled objects."""
