@@ -140,12 +140,13 @@ def _unpivot_profile(wide: DataFrame, columns: Sequence[str], keep: Sequence[str
     return wide.select(*keep, F.inline(entries), "_rows").select(
         *keep, "position", "feature", "mean", "std",
         F.try_divide((F.col("_rows") - F.col("present")).cast("double"), F.col("_rows")).alias("missing"),
-        F.col("_rows").alias("rows"),
+        F.col("_rows").alias("rows"), "present",
     )
 
 
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: ``position, feature, mean, std, missing, rows``.
+    """One row per column: ``position, feature, mean, std, missing, rows,
+    present`` (``present`` counts the non-missing values).
 
     ``std`` is the population deviation (the one a standard scaler divides
     by); ``missing`` is the share of rows whose value is NULL or NaN.  All
@@ -156,7 +157,7 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def group_profile(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per group and column: the group's ``mean, std, missing,
-    rows`` beside the same figures over all rows (``all_mean, all_std``)
+    rows, present`` beside the same figures over all rows (``all_mean, all_std``)
     and ``gap``, the group mean's distance from the overall mean in overall
     deviations (NULL for a zero or missing deviation).
 

@@ -10,7 +10,8 @@
   training data before a model is applied to it.
 * :func:`class_profiles` profiles the same columns per training class
   beside the overall figures, to see which features separate the classes
-  and to spot suspicious labels.
+  and to spot suspicious labels; :func:`class_separation` condenses them
+  into one variance ratio per column.
 
 Each function takes ``(spark, data_dir)``; the ``*_SQL`` constants state the
 same results in DuckDB SQL.
@@ -258,3 +259,62 @@ def class_profiles_sql(columns: list[str]) -> str:
 
 
 CLASS_PROFILES_SQL = class_profiles_sql(DRIFT_COLUMNS)
+
+
+def class_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature column, strongest first: how much of its variance over the
+    labelled objects lies between the training classes.
+
+    ``classes`` and ``objects`` count the classes and objects with a value;
+    ``between_ss`` is sum_c n_c (mean_c - mean)^2 and ``within_ss`` is
+    sum_c n_c var_c over the classes' present values; ``eta_squared`` is
+    between / (between + within), and ``f_ratio`` the one-way variance ratio
+    (between / (classes - 1)) / (within / (objects - classes)).  A column
+    that is constant within every class has no ratio (NULL); so has one with
+    fewer than two classes.  Both come from the per-class profiles of
+    :func:`class_profiles`, a few hundred rows.
+    """
+    feats = _object_features(spark, data_dir, "train", label=True)
+    prof = group_profile(feats, "target", DRIFT_COLUMNS).where(F.col("present") > 0)
+    n = F.col("present").cast("double")
+    sums = prof.groupBy("position", "feature").agg(
+        F.count(F.lit(1)).alias("classes"), F.sum("present").alias("objects"),
+        F.sum(n * (F.col("mean") - F.col("all_mean")) ** 2).alias("between_ss"),
+        F.sum(n * F.col("std") ** 2).alias("within_ss"))
+    k, total = F.col("classes"), F.col("objects")
+    between, within = F.col("between_ss"), F.col("within_ss")
+    f_ratio = F.when((k > 1) & (total > k) & (within > 0),
+                     (between / (k - 1)) / (within / (total - k)))
+    eta = F.when(between + within > 0, between / (between + within))
+    return sums.select("feature", "classes", "objects", "between_ss", "within_ss", eta.alias("eta_squared"),
+                       f_ratio.alias("f_ratio"), "position") \
+        .orderBy(F.col("f_ratio").desc_nulls_last(), "position").drop("position")
+
+
+def class_separation_sql(columns: list[str]) -> str:
+    """DuckDB: the variance ratio of each feature column across classes."""
+    meta_cols = ", ".join(f"m.{c}" for c in META_COLUMNS)
+    src = f"""SELECT f.*, {meta_cols}, m.target FROM ({engineered_sql(VALID_TRAIN_OBS, sampling=True)}) f
+              JOIN ({meta_sql('train_metadata')}) m USING (object_id) WHERE m.target IS NOT NULL"""
+    parts = []
+    for i, c in enumerate(columns):
+        x = f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+        parts.append(f"SELECT {i} AS position, '{c}' AS feature, target, {x} AS x FROM src")
+    return f"""
+    WITH src AS ({src}),
+    v AS ({chr(10).join(["UNION ALL " + q if k else q for k, q in enumerate(parts)])}),
+    g AS (SELECT position, feature, avg(x) AS gm FROM v WHERE x IS NOT NULL GROUP BY position, feature),
+    c AS (SELECT position, feature, target, count(x) AS n, avg(x) AS cm, var_pop(x) AS cv
+          FROM v WHERE x IS NOT NULL GROUP BY position, feature, target),
+    s AS (SELECT position, feature, count(*) AS classes, sum(n) AS objects,
+                 sum(n * (cm - gm) * (cm - gm)) AS between_ss, sum(n * cv) AS within_ss
+          FROM c JOIN g USING (position, feature) GROUP BY position, feature)
+    SELECT feature, classes, objects, between_ss, within_ss,
+           CASE WHEN between_ss + within_ss > 0 THEN between_ss / (between_ss + within_ss) END AS eta_squared,
+           CASE WHEN classes > 1 AND objects > classes AND within_ss > 0
+                THEN (between_ss / (classes - 1)) / (within_ss / (objects - classes)) END AS f_ratio
+    FROM s ORDER BY f_ratio DESC NULLS LAST, position
+    """
+
+
+CLASS_SEPARATION_SQL = class_separation_sql(DRIFT_COLUMNS)

@@ -38,7 +38,7 @@ DECLARATIVE = [
         "distinct_keys", "class_counts", "observations_for_fold", "union_batches", "select_features",
         "impute_zero", "impute_mean", "standardize", "encode_labels", "class_weights", "stratified_folds",
         "approximate_folds", "training_batches")
-] + [(quality, n) for n in ("quarantine_report", "hot_objects", "feature_drift", "class_profiles")]
+] + [(quality, n) for n in ("quarantine_report", "hot_objects", "feature_drift", "class_profiles", "class_separation")]
 
 # Per-object blocks whose measurements are shuffled exactly once.
 ONE_EXCHANGE = [

@@ -61,6 +61,7 @@ REPORTS = [
     ("hot_objects", "HOT_OBJECTS_SQL", ["table_name", "object_id"]),
     ("feature_drift", "FEATURE_DRIFT_SQL", ["feature"]),
     ("class_profiles", "CLASS_PROFILES_SQL", ["target", "feature"]),
+    ("class_separation", "CLASS_SEPARATION_SQL", ["feature"]),
 ]
 
 
@@ -166,3 +167,32 @@ def test_class_profiles_overall_equals_drift(spark):
         SELECT count(DISTINCT o.object_id) AS n FROM ({VALID_TRAIN_OBS}) o
         JOIN train_metadata m USING (object_id) WHERE m.target IS NOT NULL""").n[0]
     assert prof.groupby("target").objects.first().sum() == want
+
+
+def test_class_separation_one_object_per_class(spark, small_dir):
+    got = quality.class_separation(spark, small_dir).toPandas().set_index("feature")
+    assert sorted(got.index) == sorted(quality.DRIFT_COLUMNS)
+    # One object in each of two classes: all variance lies between classes,
+    # so eta squared is 1 and the ratio is undefined (no within-class spread).
+    flux = got.loc["flux_mean"]
+    assert flux.classes == 2 and flux.objects == 2
+    assert math.isclose(flux.between_ss, 2 * 1.75 ** 2) and flux.within_ss == 0
+    assert flux.eta_squared == 1.0 and pd.isna(flux.f_ratio)
+    # Constant metadata: no variance at all.
+    assert got.loc["ra", "between_ss"] == 0 and pd.isna(got.loc["ra", "eta_squared"])
+
+
+def test_class_separation_agrees_with_profiles(spark):
+    folder = scale_dir("sf0.01")
+    sep = quality.class_separation(spark, folder).toPandas().set_index("feature")
+    prof = quality.class_profiles(spark, folder).toPandas()
+    prof = prof[prof.missing < 1]
+    present = prof.objects * (1 - prof.missing)
+    within = (present * prof["std"] ** 2).groupby(prof.feature).sum()
+    between = (present * (prof["mean"] - prof.all_mean) ** 2).groupby(prof.feature).sum()
+    for f in quality.DRIFT_COLUMNS:
+        assert sep.loc[f, "within_ss"] == pytest.approx(within[f], rel=1e-9, abs=1e-9)
+        assert sep.loc[f, "between_ss"] == pytest.approx(between[f], rel=1e-9, abs=1e-9)
+    # Strongest first.
+    ratios = sep.f_ratio.dropna().tolist()
+    assert ratios == sorted(ratios, reverse=True)
