@@ -20,6 +20,7 @@ CASES = [
     (series, "band_moments", "BAND_MOMENTS_SQL", ["object_id", "passband"]),
     (quality, "feature_drift", "FEATURE_DRIFT_SQL", ["feature"]),
     (quality, "class_profiles", "CLASS_PROFILES_SQL", ["target", "feature"]),
+    (quality, "class_separation", "CLASS_SEPARATION_SQL", ["feature"]),
     (series, "bin_series", "BIN_SERIES_SQL", ["object_id", "passband", "bin"]),
     (series, "normalize_bands", "NORMALIZE_BANDS_SQL", ["object_id", "passband", "bin"]),
 ]
