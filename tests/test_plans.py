@@ -17,7 +17,7 @@ import re
 import pytest
 
 from frames import scale_dir
-from starloom.plans import features, prepare, quality, series
+from starloom.plans import features, jobs, prepare, quality, series
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -127,3 +127,13 @@ def test_class_profiles_reads_each_table_once(spark, folder):
     assert body.count("Scan parquet") == 2
     assert body.count("Expand") == 1
     assert body.count("Window") == 1
+
+
+def test_calibration_report_stays_in_the_jvm(spark, folder):
+    # The probabilities are unpivoted by a generator and combined by one
+    # partial-then-final aggregate by class and bin, without Python.
+    plan = formatted_plan(jobs.calibration_report(spark, folder))
+    body = tree(plan)
+    assert not re.search(r"BatchEvalPython|ArrowEvalPython|PythonUDF", plan)
+    assert not re.search(r"CartesianProduct|BroadcastNestedLoopJoin", body)
+    assert body.count("Generate") == 1 and body.count("HashAggregate") == 2
