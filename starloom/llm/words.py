@@ -1,7 +1,7 @@
 """Hashes of the words of whole text columns, with numpy over bounded blocks.
 
 A word is a run of bytes that are not separators; separators are ASCII, so words
-of UTF-8 text never split a character. A-Z count as a-z.
+of UTF-8 text never split a character.
 """
 
 from __future__ import annotations
@@ -36,6 +36,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length, one after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
+
+
 def _power_table(length: int) -> np.ndarray:
     global _powers
     if len(_powers) < length:
@@ -45,9 +51,10 @@ def _power_table(length: int) -> np.ndarray:
     return _powers
 
 
-def _byte_values(separators: bytes) -> np.ndarray:
+def _byte_values(separators: bytes, any_case: bool) -> np.ndarray:
     values = mixed(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
-    values[65:91] = values[97:123]
+    if any_case:
+        values[65:91] = values[97:123]
     values[list(separators)] = 0
     return values
 
@@ -60,13 +67,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8), offsets
 
 
-def words_of(column: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
-    """Hash every word of every text."""
+def words_of(column: pa.Array, separators: bytes = WHITE_SPACE, any_case: bool = True) -> Words:
+    """Hash every word of every text; with ``any_case``, A-Z count as a-z."""
     if len(column) == 0:
         none = np.zeros(0, np.int64)
         return Words(none.astype(np.uint64), np.zeros(1, np.int64), none, none, np.zeros(0, np.uint8))
     data, offsets = text_bytes(column)
-    values = _byte_values(separators)
+    values = _byte_values(separators, any_case)
     in_word = values != 0
     hashes, starts, ends = [], [], []
     at, stop = int(offsets[0]), int(offsets[-1])
@@ -109,7 +116,7 @@ def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     first = np.concatenate([[0], np.cumsum(counts)])
     if not len(words.hashes):
         return words.hashes, first
-    at = np.arange(first[-1]) + np.repeat(words.first[:-1] - first[:-1], counts)
+    at = ranges(words.first[:-1], counts)
     sums = np.zeros(len(at), dtype=np.uint64)
     room = np.repeat(lengths, counts)
     padded = np.concatenate([words.hashes, np.zeros(size, np.uint64)])
