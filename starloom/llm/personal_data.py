@@ -66,7 +66,7 @@ def _checked(text: Column) -> dict[str, Column]:
         "email": F.when(F.contains(text, F.lit("@")), matches(text, EMAIL)).otherwise(none),
         "ip": F.when(number, F.filter(matches(text, IP), lambda s: s["hit"].rlike(IP_VALUES))).otherwise(none),
         "card": F.when(number, F.filter(matches(text, CARD), lambda s: F.length(_digits(s["hit"])).between(16, 19)
-                                        & F.luhn_check(_digits(s["hit"])))).otherwise(none),
+                                        & F.call_function("luhn_check", _digits(s["hit"])))).otherwise(none),
         "phone": F.when(F.contains(text, F.lit("+")), F.filter(
             matches(text, PHONE), lambda s: F.length(_digits(s["hit"])).between(8, 15))).otherwise(none),
         "secret": F.when(text.rlike("[0-9]"), matches(text, SECRET)).otherwise(none),
@@ -166,8 +166,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 def listed(kinds: tuple[str, ...]) -> Column:
     """Spans as kind:start:end, by kind and start, joined by commas."""
-    return F.array_join(F.concat(*[F.transform(kind, lambda s, kind=kind: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
-                                   for kind in kinds]), ",")
+    def of(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
+
+    return F.array_join(F.concat(*[of(kind) for kind in kinds]), ",")
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
