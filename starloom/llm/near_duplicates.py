@@ -113,8 +113,11 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT, size: int = SHI
                              .alias("buckets")), "members")
     open_ = members.where("buckets is not null").select("node", F.col("n_shingles").alias("n"),
                                                          F.explode("buckets").alias("bucket"))
-    crowded = open_.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
-    open_ = staged(open_.join(crowded.select("bucket"), "bucket", "left_semi"), "buckets")
+    crowded = open_.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("node").alias("lo"), F.max("node").alias("hi"))
+    crowded = open_.join(crowded.where("lo < hi").select("bucket", "crowd"), "bucket")
+    # the original of many copies shares more buckets than they do with each other, and links them all
+    company = crowded.groupBy("node").agg((-F.sum("crowd")).alias("rank"))
+    open_ = staged(crowded.drop("crowd").join(company, "node"), "buckets")
     wanted = open_.select(F.col("node").alias("doc_id")).distinct()
     sets = staged(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets(size), "node long, shingles array<long>")
                   .dropDuplicates(["node"]), "sets")
@@ -122,11 +125,12 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT, size: int = SHI
     links, labels, slices = None, None, 1
     while not open_.isEmpty():
         labelled = _labelled(open_, labels)
-        mark = F.struct("label", "node", "n")
         centres = labelled.groupBy("bucket", F.pmod(F.xxhash64("node", F.lit(slices)), F.lit(slices)).alias("slice"))
-        centres = centres.agg(F.array_distinct(F.array(F.min(mark), F.max(mark))).alias("c") if slices > 1
-                              else F.array(F.min(mark)).alias("c"))
-        centres = centres.select("bucket", F.explode("c").alias("c"))
+        central = F.min(F.struct("rank", "node", "label", "n"))
+        apart = F.max(F.struct("label", "rank", "node", "n"))  # of another component, where there is one
+        both = [F.struct(*[c[name].alias(name) for name in ("node", "label", "n")]) for c in (central, apart)]
+        centres = centres.agg(F.array(*both[:1 if slices == 1 else 2]).alias("c"))
+        centres = centres.select("bucket", F.explode(F.array_distinct("c")).alias("c"))
         near = (100 * F.least("n", "c.n") >= percent * F.greatest("n", "c.n"))
         pairs = (labelled.join(centres, "bucket").where((F.col("label") != F.col("c.label")) & near)
                  .select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")).distinct())
@@ -137,7 +141,7 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT, size: int = SHI
         used = centres.select("bucket", F.col("c.node").alias("node"))
         rest = _labelled(open_.join(used, ["bucket", "node"], "left_anti"), labels)
         unsettled = rest.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo < hi")
-        open_ = staged(rest.join(unsettled.select("bucket"), "bucket", "left_semi").select("node", "n", "bucket"), "rest")
+        open_ = staged(rest.join(unsettled.select("bucket"), "bucket", "left_semi").select("node", "n", "rank", "bucket"), "rest")
         slices *= 2
 
     component = F.when(F.col("n_shingles") > 0, F.col("label")).otherwise(F.col("doc_id"))
