@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from ..config import CLASS_CODES, UNKNOWN_CLASS_CODE, UNKNOWN_CLASS_PRIOR, class_columns
 
 # Above this many batches the per-batch means are joined without a broadcast.
-MAX_BROADCAST_BATCHES = 1_000_000
 
 
 def probability_columns(df: DataFrame, prob_col: str = "probability", key: str = "object_id",
@@ -72,7 +71,5 @@ def unknown_class_score(df: DataFrame, prob: Column | None = None, batch_col: st
         mean_q = scored.select(F.avg(q_col)).scalar()
         return scored.withColumn(out, F.try_divide(F.lit(prior) * F.col(q_col), mean_q))
     means = scored.groupBy(batch_col).agg(F.avg(q_col).alias("_mean_q"))
-    n_batches = means.count()
-    table = F.broadcast(means) if n_batches <= MAX_BROADCAST_BATCHES else means
-    joined = scored.join(table, batch_col)
+    joined = scored.join(means, batch_col)
     return joined.withColumn(out, F.try_divide(F.lit(prior) * F.col(q_col), F.col("_mean_q"))).drop("_mean_q")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ..config import BANDS, DEFAULT_COLUMNS, SeriesColumns
 from ..functions.stats import kurt_unbiased, skew_unbiased
 from .aggregates import with_signal_to_noise
-from .skew import NO_HOT_KEYS, POS, SIZE, HotKeys, ordered_neighbors, sequence_positions, with_group_mean
+from .skew import NO_HOT_KEYS, POS, SIZE, HotKeys, exact_mean, ordered_neighbors, sequence_positions, with_group_mean
 
 RUN_ABOVE = "longest_strike_above_mean"
 RUN_BELOW = "longest_strike_below_mean"
@@ -349,7 +349,7 @@ def single_pass_features(obs: DataFrame, spec: Mapping = DEFAULT_SERIES_SPEC, co
             f"_pos{i}": F.when(x.isNotNull(), F.count(v).over(upto) - 1),
             f"_n{i}": F.count(v).over(whole),
             f"_prev{i}": F.when(x.isNotNull(), F.last(v, ignorenulls=True).over(before)),
-            f"_side{i}": F.signum(x - F.avg(v).over(whole)).cast("int"),
+            f"_side{i}": F.signum(x - exact_mean(v, whole)).cast("int"),
         })
         if RUN_ABOVE in spec[v] or RUN_BELOW in spec[v]:
             prev_side = F.last(f"_side{i}", ignorenulls=True).over(before)

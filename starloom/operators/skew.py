@@ -23,7 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, hot_group_rows
@@ -213,13 +213,20 @@ def attach_per_key(rows: DataFrame, per_key: DataFrame, key: str, hot: HotKeys,
     return _union_all(out)
 
 
+def exact_mean(value: str, window: WindowSpec | None = None) -> Column:
+    """The mean of ``value``, or the value itself where all are equal: a rounded
+    mean would lie above or below them."""
+    low, high, mean = (f(value) if window is None else f(value).over(window) for f in (F.min, F.max, F.avg))
+    return F.when(low == high, low).otherwise(mean)
+
+
 def with_group_mean(df: DataFrame, key: str, value: str, hot: HotKeys, out: str = "_mean") -> DataFrame:
     """Attach the mean of ``value`` over each key group to every row."""
     normal, hot_rows = hot.split(df)
     parts = []
     if normal is not None:
-        parts.append(normal.withColumn(out, F.avg(value).over(Window.partitionBy(key))))
+        parts.append(normal.withColumn(out, exact_mean(value, Window.partitionBy(key))))
     if hot_rows is not None:
-        means = hot_rows.groupBy(key).agg(F.avg(value).alias(out))
+        means = hot_rows.groupBy(key).agg(exact_mean(value).alias(out))
         parts.append(attach_per_key(hot_rows, means, key, hot))
     return _union_all(parts)

@@ -165,10 +165,11 @@ def _summary(model):
 
 
 def loss_curves(models: Sequence, folds: Sequence[int]) -> list[tuple[int, int, float]]:
-    """(fold, iteration, loss) from each model's objective history."""
+    """(fold, iteration, loss after it) from each model's objective history, which
+    begins with the loss before training."""
     rows = []
     for k, m in zip(folds, models):
-        for i, loss in enumerate(_summary(m).objectiveHistory, start=1):
+        for i, loss in enumerate(_summary(m).objectiveHistory[1:], start=1):
             rows.append((int(k), i, float(loss)))
     return rows
 

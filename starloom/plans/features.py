@@ -16,6 +16,7 @@ from ..operators.aggregates import (
     join_metadata as attach_metadata, spec_columns, with_signal_to_noise,
 )
 from ..sources.schemas import META_COLUMNS
+from ..sources.tables import read_table, valid_measurement
 from .common import (
     META_COLS_SQL, VALID_TEST_OBS, VALID_TRAIN_OBS, hot_objects, meta_sql, metadata, six_stats_sql,
     snr_obs_sql, unbiased_skew_sql, valid_obs,
@@ -34,11 +35,15 @@ SIGNAL_TO_NOISE_SQL = snr_obs_sql(VALID_TEST_OBS)
 
 
 def filter_detected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid measurements flagged as detections."""
-    return valid_obs(spark, data_dir).filter(F.col("detected") == 1)
+    """Valid measurements flagged as detections, as stored."""
+    rows = read_table(spark, data_dir, "test_observations")
+    return rows.filter(valid_measurement() & (F.col("detected") == 1))
 
 
-FILTER_DETECTED_SQL = f"SELECT * FROM ({VALID_TEST_OBS}) WHERE detected = 1"
+FILTER_DETECTED_SQL = """
+SELECT * FROM test_observations
+WHERE detected = 1 AND mjd IS NOT NULL AND NOT isnan(mjd) AND passband BETWEEN 0 AND 5
+"""
 
 # ---------------------------------------------------------------- per object
 

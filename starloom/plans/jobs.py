@@ -14,6 +14,7 @@ executor's part be reread instead of recomputed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -156,12 +157,12 @@ def forest_job(spark: SparkSession, data_dir: str, table_fn: Callable, model_nam
 
 def forest_basic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned forest on basic flux statistics; predictions for every unlabelled object."""
-    return forest_job(spark, data_dir, basic_table, "rfcbare")
+    return forest_job(spark, data_dir, basic_table, "forest_basic")
 
 
 def forest_engineered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned forest on engineered and series features; predictions per unlabelled object."""
-    return forest_job(spark, data_dir, engineered_table, "rfcfeatures")
+    return forest_job(spark, data_dir, engineered_table, "forest_engineered")
 
 
 FIXED_FOREST = tr.ForestSetting(100, "sqrt", 10)
@@ -271,13 +272,17 @@ class PerceptronRun:
     features: list[str]
 
 
-MLP_HIDDEN = (32,)
+FIRST_ITERATIONS = 3
 
 
-def perceptron_training(table: DataFrame, k: int, hidden: Sequence[int] = MLP_HIDDEN,
+def perceptron_training(table: DataFrame, k: int, hidden: Sequence[int] = tr.MLP_HIDDEN_FULL,
                         max_iter: int = tr.MLP_MAX_ITER) -> PerceptronRun:
     """Mean-impute and scale with training constants, then one unweighted
-    perceptron per stratified fold."""
+    perceptron per stratified fold.
+
+    Long training fits the training folds perfectly and the held-out ones badly, so
+    the number of iterations doubles only while the held-out loss falls.
+    """
     features = prep.feature_columns(table, prep.PERCEPTRON_EXCLUDED)
     lab = table.filter(F.col("target").isNotNull())
     preprocess = Pipeline(stages=[prep.MeanImputer(inputCols=features), prep.PopulationScaler(inputCols=features),
@@ -285,8 +290,19 @@ def perceptron_training(table: DataFrame, k: int, hidden: Sequence[int] = MLP_HI
     data = preprocess.transform(labelled(lab, k, weighted=False))
     data = _materialize(data.select("object_id", "target", "fold", tr.LABEL, tr.FEATURES))
     folds = list(range(1, k + 1))
-    oof, models = tr.out_of_fold(
-        data, lambda: tr.perceptron(len(features), hidden, max_iter, seed=SEED), folds, parallelism=PARALLELISM)
+    best, best_loss, iterations = None, math.inf, FIRST_ITERATIONS
+    while True:
+        count = min(iterations, max_iter)
+        oof, models = tr.out_of_fold(
+            data, lambda: tr.perceptron(len(features), hidden, count, seed=SEED), folds, parallelism=PARALLELISM)
+        oof = _materialize(oof)
+        loss = pooled_score(oof)
+        if best is not None and not loss < best_loss:
+            break
+        best, best_loss, iterations = (oof, models), loss, 2 * iterations
+        if count == max_iter:
+            break
+    oof, models = best
     return PerceptronRun(oof, models, tr.loss_curves(models, folds), preprocess, features)
 
 
@@ -321,12 +337,12 @@ def perceptron_engineered_table(spark: SparkSession, data_dir: str, which: str)
 
 def mlp_basic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perceptron fold ensemble on imputed, scaled basic and sampling statistics."""
-    return mlp_job(spark, data_dir, perceptron_basic_table, "mlpbare")
+    return mlp_job(spark, data_dir, perceptron_basic_table, "perceptron_basic")
 
 
 def mlp_engineered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perceptron fold ensemble on imputed, scaled engineered features."""
-    return mlp_job(spark, data_dir, perceptron_engineered_table, "mlpfeatures")
+    return mlp_job(spark, data_dir, perceptron_engineered_table, "perceptron_engineered")
 
 
 def _curves_frame(spark: SparkSession, curves: list) -> DataFrame:

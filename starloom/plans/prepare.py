@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import prepare as prep
 from ..operators.aggregates import BASIC, BASIC_SAMPLING, aggregate_by_spec, join_metadata, spec_columns
+from ..sources.tables import read_table
 from .common import VALID_TEST_OBS, VALID_TRAIN_OBS, hot_objects, metadata, raw_obs, valid_obs
 from .features import AGGREGATE_BY_SPEC_SQL, basic_sampling_sql
 
@@ -31,13 +32,11 @@ CLASS_COUNTS_SQL = "SELECT target, count(*) AS n_objects FROM train_metadata GRO
 def observations_for_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """All observation rows, valid or not, of the deep-field training objects."""
     ids = metadata(spark, data_dir, "train").filter(F.col("ddf") == 1).select("object_id")
-    return raw_obs(spark, data_dir, "train").join(ids, "object_id", "left_semi")
+    return read_table(spark, data_dir, "train_observations").join(ids, "object_id", "left_semi")
 
 
 OBSERVATIONS_FOR_FOLD_SQL = """
-SELECT object_id, CASE WHEN isnan(mjd) THEN NULL ELSE mjd END AS mjd, passband,
-       CASE WHEN isnan(flux) THEN NULL ELSE flux END AS flux,
-       CASE WHEN isnan(flux_err) THEN NULL ELSE flux_err END AS flux_err, detected
+SELECT object_id, mjd, passband, flux, flux_err, detected
 FROM train_observations WHERE object_id IN (SELECT object_id FROM train_metadata WHERE ddf = 1)
 """
 
@@ -45,7 +44,6 @@ FROM train_observations WHERE object_id IN (SELECT object_id FROM train_metadata
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and unlabelled observations in one table by column name, with
     their source; every row kept as stored."""
-    from ..sources.tables import read_table
     train = read_table(spark, data_dir, "train_observations").withColumn("source", F.lit("train"))
     test = read_table(spark, data_dir, "test_observations").withColumn("source", F.lit("test"))
     return train.unionByName(test)

@@ -16,7 +16,8 @@ from ..config import BANDS
 from ..operators import resample, series
 from ..operators.aggregates import ENGINEERED, RATIO_COLUMNS, engineered_aggregates, spec_columns, with_flux_ratios
 from ..operators.series import DEFAULT_SERIES_SPEC
-from .common import META_COLS_SQL, VALID_TEST_OBS, VALID_TRAIN_OBS, hot_objects, meta_sql, raw_obs, snr_obs_sql, \
+from ..sources.tables import read_table
+from .common import META_COLS_SQL, VALID_TEST_OBS, VALID_TRAIN_OBS, hot_objects, meta_sql, snr_obs_sql, \
     unbiased_kurt_sql, unbiased_skew_sql, valid_obs
 from .features import engineered_sql
 
@@ -44,15 +45,12 @@ FROM ({VALID_TEST_OBS})
 
 def select_series(spark: SparkSession, data_dir: str, object_id: int = 199999991) -> DataFrame:
     """All measurements of one object, valid or not, as stored."""
-    obs = raw_obs(spark, data_dir)
+    obs = read_table(spark, data_dir, "test_observations")
     return obs.filter(F.col("object_id") == F.lit(object_id)).select("mjd", "passband", "flux", "flux_err", "detected")
 
 
 SELECT_SERIES_SQL = """
-SELECT CASE WHEN isnan(mjd) THEN NULL ELSE mjd END AS mjd, passband,
-       CASE WHEN isnan(flux) THEN NULL ELSE flux END AS flux,
-       CASE WHEN isnan(flux_err) THEN NULL ELSE flux_err END AS flux_err, detected
-FROM test_observations WHERE object_id = 199999991
+SELECT mjd, passband, flux, flux_err, detected FROM test_observations WHERE object_id = 199999991
 """
 
 # ---------------------------------------------------------------- series features
@@ -143,8 +141,9 @@ def _runs_sql(valid: str, value: str, side: int, name: str) -> str:
     return f"""
     WITH s AS (SELECT object_id, mjd, passband, flux, flux_err, {value} AS x FROM ({snr_obs_sql(valid)})
                WHERE {value} IS NOT NULL),
-    m AS (SELECT *, sign(x - avg(x) OVER (PARTITION BY object_id)) AS side,
-                 row_number() OVER (PARTITION BY object_id ORDER BY {order}) AS p1 FROM s),
+    m AS (SELECT *, CASE WHEN min(x) OVER o = max(x) OVER o THEN 0 ELSE sign(x - avg(x) OVER o) END AS side,
+                 row_number() OVER (PARTITION BY object_id ORDER BY {order}) AS p1 FROM s
+          WINDOW o AS (PARTITION BY object_id)),
     r AS (SELECT object_id, side, p1 - row_number() OVER (PARTITION BY object_id, side ORDER BY p1) AS isl
           FROM m),
     runs AS (SELECT object_id, count(*) AS len FROM r WHERE side = {side} GROUP BY object_id, isl)

@@ -35,8 +35,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting names a folder every executor can reach and it is
-    used as is.  Only when it is unset (local runs and tests) a fresh local
-    folder is created and registered.
+    used as is.  Where it is unset, a local session gets a fresh local folder, and
+    a cluster an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -46,6 +46,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="starloom-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)

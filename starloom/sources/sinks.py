@@ -19,7 +19,6 @@ from ..session import work_dir
 
 # Above this many staged batches the newest-attempt table is joined without
 # a broadcast.
-MAX_BROADCAST_BATCHES = 1_000_000
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
@@ -71,20 +70,10 @@ class StagingTable:
         """All batches, each from its newest attempt only."""
         staged = self.spark.read.parquet(self.path)
         newest = staged.groupBy(self.batch_col).agg(F.max("_attempt").alias("_attempt"))
-        n = newest.count()
-        table = F.broadcast(newest) if n <= MAX_BROADCAST_BATCHES else newest
-        out = staged.join(table, [self.batch_col, "_attempt"], "left_semi").drop("_attempt")
+        out = staged.join(newest, [self.batch_col, "_attempt"], "left_semi").drop("_attempt")
         cols = [c for c in out.columns if c != self.batch_col]
         return out.select(*cols, F.col(self.batch_col).cast("int").alias(self.batch_col))
 
-    def committed_batches(self) -> set[int]:
-        """Batch ids already staged (one row per batch reaches the driver)."""
-        try:
-            staged = self.spark.read.parquet(self.path)
-        except Exception:
-            return set()
-        return {int(r[0]) for r in staged.select(self.batch_col).distinct().collect()}
-
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = True) -> str:
     """Write a report table (grid results, loss curves) to a fresh path."""

@@ -34,14 +34,14 @@ def duck_frame(con: duckdb.DuckDBPyConnection, sql: str) -> pd.DataFrame:
 
 
 def to_pandas(df) -> pd.DataFrame:
-    return pd.DataFrame([r.asDict(recursive=True) for r in df.collect()], columns=df.columns)
+    return pd.DataFrame([r.asDict(recursive=True) for r in df.collect()], columns=df.columns, dtype=object)
 
 
 def _same(a, b, rel: float, abs_: float) -> bool:
-    a_missing = a is None or (isinstance(a, float) and math.isnan(a))
-    b_missing = b is None or (isinstance(b, float) and math.isnan(b))
-    if a_missing or b_missing:
-        return a_missing and b_missing
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) and math.isnan(a):
+        return isinstance(b, float) and math.isnan(b)
     if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
         return len(a) == len(b) and all(_same(x, y, rel, abs_) for x, y in zip(a, b))
     if isinstance(a, bool) or isinstance(b, bool):

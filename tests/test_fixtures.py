@@ -160,3 +160,14 @@ def test_single_pass_binning_matches_block_path(obs):
     for k in fast:
         for c in ("flux_z", "flux_err_z", "detected_mean"):
             assert close(fast[k][c], slow[k][c]), (k, c)
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_equal_values_are_never_above_or_below_their_mean(spark, hot):
+    # 0.1 three times and 2.3 ten times: their rounded means differ from them
+    rows = [(1, 59000.0 + k, 0, 0.1, 1.0, 0) for k in range(3)] + [(2, 59000.0 + k, 0, 2.3, 1.0, 0) for k in range(10)]
+    obs = spark.createDataFrame(rows, SCHEMA)
+    keys = detect_hot_keys(obs, "object_id", 2) if hot else None
+    spec = {"flux": [series.RUN_ABOVE, series.RUN_BELOW]}
+    got = series.series_features(obs, spec, keys) if hot else series.series_features(obs, spec)
+    assert all(r[f"flux_{name}"] == 0 for r in got.collect() for name in (series.RUN_ABOVE, series.RUN_BELOW))

@@ -80,7 +80,7 @@ def test_staging_is_idempotent_by_batch(spark, tmp_path):
     stage.append(rows.filter("object_id >= 5"), 1)
     back = stage.read().toPandas()
     assert sorted(back.object_id) == list(range(10))
-    assert stage.committed_batches() == {0, 1}
+    assert {r[0] for r in stage.read().select("batch").distinct().collect()} == {0, 1}
 
 
 def test_prediction_file_round_trip_and_overwrite(spark, tmp_path):
@@ -158,7 +158,7 @@ def test_incremental_stream_resumes_without_repeats(spark):
         incremental.run_incremental_scoring(spark, f"{work}/landing/*/*.parquet", scorer, f"{work}/staging",
                                             f"{work}/checkpoint")
     stage = StagingTable(spark, f"{work}/staging")
-    assert stage.committed_batches() == {0, 1}
+    assert {r[0] for r in stage.read().select("batch").distinct().collect()} == {0, 1}
     merged = incremental.merged_scores(spark, f"{work}/staging").toPandas()
     valid_ids = common.valid_obs(spark, folder).select("object_id").distinct().count()
     assert merged.object_id.is_unique and len(merged) == valid_ids
