@@ -18,7 +18,7 @@ from .staging import staged
 from .words import Words, bounded_slices, text_bytes, words_of
 
 WORD_ROWS, TRIGRAM_ROWS = 1 << 18, 1 << 15
-SAMPLE_PER_DOMAIN = 1500  # documents, about
+SAMPLE_PER_DOMAIN = 1000  # documents, about
 SAMPLE_CHARS = 20_000     # longer documents are not learned from
 STEPS = 60
 TOLERANCE = 1e-4          # of all tokens
