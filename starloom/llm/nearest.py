@@ -2,8 +2,8 @@
 
 A vector is turned by a random rotation and keeps one bit for each coordinate, its
 length, and how well its bits point along it. From these a query's inner product
-with every vector is estimated, with a bound on the error. Only vectors whose upper
-bound reaches the k-th best lower bound are compared exactly.
+with every vector is estimated, with a bound on the error. The k likeliest vectors are
+compared exactly, then all others whose upper bound reaches the worst of them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ NEIGHBOURS = 20
 QUERY_FLOATS = 1 << 20   # numbers in one broadcast block of queries
 CODES_AT_ONCE = 8192
 PAIRS_AT_ONCE = 1 << 21    # of queries and codes
-CERTAINTY = 4.0          # standard errors between an estimate and its bounds
+CERTAINTY = 1.9          # standard errors between an estimate and its bounds
 SEED = 17
 
 CODED = "vec_id long, embedding array<double>, code binary, length double, along double"
@@ -75,11 +75,14 @@ def _best(ids: np.ndarray, queries: np.ndarray, k: int, vec_id: np.ndarray, x: n
     estimate = (turned @ signs.T) * (length / along / np.sqrt(width)).astype(np.float32)
     error = CERTAINTY * length * np.sqrt((1 / along ** 2 - 1).clip(0) / max(width - 1, 1))
     error = size[:, None].astype(np.float32) * error.astype(np.float32) + 1e-5 * size[:, None] * length
-    other = ids[:, None] != vec_id
-    floor = np.full(len(ids), -np.inf)
-    if len(vec_id) > k:
-        floor = -np.partition(np.where(other, error - estimate, np.inf), k - 1, axis=1)[:, k - 1]
-    q, v = np.nonzero((estimate + error >= floor[:, None]) & other)
+    estimate[ids[:, None] == vec_id] = -np.inf
+    floor = np.full((len(ids), 1), -np.inf)
+    if len(vec_id) > 2 * k:  # the exact scores of the k likeliest bound the k-th best from below
+        likely = np.argpartition(-estimate, k - 1, axis=1)[:, :k]
+        exact = np.einsum("qd,qkd->qk", queries, x[likely])
+        exact[np.take_along_axis(estimate, likely, axis=1) == -np.inf] = -np.inf
+        floor = exact.min(axis=1, keepdims=True) - 1e-9 * size[:, None]
+    q, v = np.nonzero((estimate + error >= floor) & (estimate > -np.inf))
     score = np.concatenate([np.zeros(0), *[(queries[q[i:i + 65536]] * x[v[i:i + 65536]]).sum(axis=1)
                                            for i in range(0, len(q), 65536)]])
     order = np.lexsort((vec_id[v], -score, q))
