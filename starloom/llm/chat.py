@@ -64,15 +64,16 @@ def prefix_trees(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
              .withColumn("body", escaped(F.col("text"))).drop("text").withColumn("formatted", formatted)
              .withColumn("size", F.length("formatted").cast("long")))
     nodes = staged(with_running_total(nodes, [F.col("path")], "size", "start"), "nodes")
-    # a turn's continuations, and the turns it continues, add up along the path
-    along = nodes.select("key", "size", F.explode("path").alias("above"))
-    below = along.groupBy("above").agg(F.sum("size").alias("_whole")).withColumnRenamed("above", "key")
-    sizes = nodes.select(F.col("key").alias("above"), F.col("size").alias("_above"))
-    before = along.join(sizes, "above").groupBy("key").agg(F.sum("_above").alias("_until"))
-    nodes = nodes.join(below, "key").join(before, "key").select(
+    # turns before and after one in its conversations tell its position and where its continuations end
+    placed = members.join(nodes.select("key", "size", (F.col("start") + F.col("size")).alias("end")), "key")
+    before = Window.partitionBy("conv_id").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    onward = Window.partitionBy("conv_id").orderBy(F.desc("depth")).rowsBetween(Window.unboundedPreceding, 0)
+    placed = placed.select("key", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("position"),
+                           F.max("end").over(onward).alias("until"))
+    placed = placed.groupBy("key").agg(F.min("position").alias("position"), F.max("until").alias("attended_until"))
+    nodes = nodes.join(placed, "key").select(
         "key", "depth", "role", "body", "formatted", "start", (F.col("start") + F.col("size")).alias("end"),
-        (F.col("_until") - F.col("size")).alias("position"), (F.col("start") + F.col("_whole")).alias("attended_until"),
-        (F.col("role") == LEARNED_ROLE).alias("learned"))
+        "position", "attended_until", (F.col("role") == LEARNED_ROLE).alias("learned"))
     return nodes, members
 
 
