@@ -3,11 +3,11 @@
 Each document's distinct word shingles fall into bins; the smallest value of each
 bin is its signature. An empty bin takes the value of the first filled bin in a
 random order of its own (optimal densification), so short texts keep unbiased
-signatures. Groups of bins are hashed to buckets. In each bucket, documents are
-compared with a few centres only, never all with all, and every link is confirmed
-on the full shingle sets. Buckets whose documents are all connected are settled;
-the others are searched again with twice as many new centres until none is left,
-so no link is lost to the choice of centres.
+signatures. Groups of bins are hashed to buckets. In each bucket, all documents are
+compared with one centre, never all with all, and every link is confirmed on the full
+shingle sets. Most buckets are then connected. Documents of the others are searched by
+their rarest shingles: similar sets share one near the front of both, so no link is
+lost to the choice of centres and copies with different edits rarely meet.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -88,10 +88,30 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("shared") >= percent * F.col("either")).select("a", "b"))
 
 
-def _labelled(nodes: DataFrame, labels: DataFrame | None) -> DataFrame:
+def _sharing_rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``nodes`` (node, label) with different labels that can reach the similarity.
+
+    With the shingles of each set ordered from rare to common, all that two sets share
+    lies at or behind the first shared one. That place must leave room for enough.
+    """
+    held = (sets.join(nodes, "node")
+            .select("node", "label", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle")))
+    spread = held.groupBy("shingle").agg(F.count("*").alias("spread"), F.min("label").alias("lo"), F.max("label").alias("hi"))
+    rare_first = Window.partitionBy("node").orderBy("spread", "shingle")
+    room = F.col("n") - F.row_number().over(rare_first) + 1
+    front = (held.join(spread, "shingle").withColumn("room", room)
+             .where((100 * F.col("room") >= percent * F.col("n")) & (F.col("lo") < F.col("hi")))
+             .select("shingle", "node", "label", "n", "room"))
+    front = staged(front, "rare")
+    a, b = front.alias("a"), front.alias("b")
+    enough = (100 + percent) * F.least("a.room", "b.room") >= percent * (F.col("a.n") + F.col("b.n"))
+    met = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node"))
+    return (a.join(b, met & (F.col("a.label") != F.col("b.label")) & enough)
+            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+
+
+def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the component found so far; a node without links is its own."""
-    if labels is None:
-        return nodes.withColumn("label", F.col("node"))
     return nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
@@ -122,27 +142,19 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT, size: int = SHI
     sets = staged(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets(size), "node long, shingles array<long>")
                   .dropDuplicates(["node"]), "sets")
 
-    links, labels, slices = None, None, 1
-    while not open_.isEmpty():
-        labelled = _labelled(open_, labels)
-        centres = labelled.groupBy("bucket", F.pmod(F.xxhash64("node", F.lit(slices)), F.lit(slices)).alias("slice"))
-        central = F.min(F.struct("rank", "node", "label", "n"))
-        apart = F.max(F.struct("label", "rank", "node", "n"))  # of another component, where there is one
-        both = [F.struct(*[c[name].alias(name) for name in ("node", "label", "n")]) for c in (central, apart)]
-        centres = centres.agg(F.array(*both[:1 if slices == 1 else 2]).alias("c"))
-        centres = centres.select("bucket", F.explode(F.array_distinct("c")).alias("c"))
-        near = (100 * F.least("n", "c.n") >= percent * F.greatest("n", "c.n"))
-        pairs = (labelled.join(centres, "bucket").where((F.col("label") != F.col("c.label")) & near)
-                 .select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")).distinct())
-        found = staged(_confirmed(pairs, sets, percent), "links")
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            labels = connected_components(links)
-        used = centres.select("bucket", F.col("c.node").alias("node"))
-        rest = _labelled(open_.join(used, ["bucket", "node"], "left_anti"), labels)
-        unsettled = rest.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo < hi")
-        open_ = staged(rest.join(unsettled.select("bucket"), "bucket", "left_semi").select("node", "n", "rank", "bucket"), "rest")
-        slices *= 2
+    centres = open_.groupBy("bucket").agg(F.min(F.struct("rank", "node", "n")).alias("c"))
+    near = 100 * F.least("n", "c.n") >= percent * F.greatest("n", "c.n")
+    pairs = (open_.join(centres, "bucket").where((F.col("node") != F.col("c.node")) & near)
+             .select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")).distinct())
+    links = staged(_confirmed(pairs, sets, percent), "links")
+    labels = connected_components(links)
+
+    rest = _labelled(open_.join(centres.select("bucket", F.col("c.node").alias("node")), ["bucket", "node"], "left_anti"), labels)
+    unsettled = rest.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo < hi")
+    rest = staged(rest.join(unsettled.select("bucket"), "bucket", "left_semi").select("node", "label").distinct(), "rest")
+    found = staged(_confirmed(_sharing_rare_shingles(rest, sets, percent), sets, percent), "links")
+    if not found.isEmpty():
+        labels = connected_components(links.unionByName(found))
 
     component = F.when(F.col("n_shingles") > 0, F.col("label")).otherwise(F.col("doc_id"))
     return (_labelled(members, labels).select("doc_id", "n_shingles", component.alias("component_id"))
