@@ -138,7 +138,8 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT, size: int = SHI
     # the original of many copies shares more buckets than they do with each other, and links them all
     company = crowded.groupBy("node").agg((-F.sum("crowd")).alias("rank"))
     open_ = staged(crowded.drop("crowd").join(company, "node"), "buckets")
-    wanted = open_.select(F.col("node").alias("doc_id")).distinct()
+    # written first, so that Spark knows how few ids these are and need not shuffle all texts to find theirs
+    wanted = staged(open_.select(F.col("node").alias("doc_id")).distinct(), "wanted")
     sets = staged(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets(size), "node long, shingles array<long>")
                   .dropDuplicates(["node"]), "sets")
 
