@@ -127,8 +127,11 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT, size: int = SHI
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = staged(docs.mapInArrow(_sketcher(size, bands, rows), SKETCH), "sketches")
-    copies = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
-    members = staged(sketches.join(copies, "set_key", "left")
+    # written first: the join then reads plain shuffles, and Spark splits a group of very many copies
+    copies = staged(sketches.where("set_key is not null").groupBy("set_key")
+                    .agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")).where("rows > 1").drop("rows"), "copies")
+    node = F.when(F.col("set_key").isNotNull(), F.coalesce("first", "doc_id"))
+    members = staged(sketches.join(copies, "set_key", "left").withColumn("node", node)
                      .select("doc_id", "n_shingles", "node", F.when(F.col("doc_id") == F.col("node"), F.col("buckets"))
                              .alias("buckets")), "members")
     open_ = members.where("buckets is not null").select("node", F.col("n_shingles").alias("n"),
