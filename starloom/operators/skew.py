@@ -31,6 +31,8 @@ from ..session import checkpoint_dir, hot_group_rows
 # Above this many hot keys the split is not worth it: every group then goes
 # through the range-partitioned path, which is correct for any key layout.
 MAX_HOT_KEYS = 10_000
+# Tasks that share the rows of one key in a salted join.
+SALTS = 32
 
 POS = "_pos"
 SIZE = "_n"
@@ -163,14 +165,32 @@ def ordered_neighbors(df: DataFrame, keys: list[str], order: list[Column], hot:
     return _union_all(out)
 
 
+def _running_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per key and distinct value: its ``_rows``, the rows before it ``_pos`` and the
+    group's size ``_n``, from counts within ranges of values and totals per range."""
+    checkpoint_dir(df.sparkSession)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid = (df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"))
+            .repartitionByRange(parts, *keys, value).withColumn("_chunk", F.spark_partition_id())
+            .checkpoint(eager=True))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = laid.groupBy(*keys, "_chunk").agg(F.sum("_rows").alias("_total")).select(
+        *keys, "_chunk", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_total").over(Window.partitionBy(*keys)).alias(SIZE))
+    smaller = Window.partitionBy(*keys, "_chunk").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return (laid.join(chunks, [*keys, "_chunk"])
+            .withColumn(POS, F.col("_offset") + F.coalesce(F.sum("_rows").over(smaller), F.lit(0)))
+            .drop("_chunk", "_offset"))
+
+
 def exact_medians(df: DataFrame, keys: list[str], value_cols: list[str], hot: HotKeys,
                   suffix: str = "_median") -> DataFrame:
     """Exact median (midpoint for an even count) of each value column per key.
 
-    Normal groups use the built-in ``median``.  For hot groups the values are
-    positioned with :func:`sequence_positions` and the one or two middle values
-    are picked, so no task holds a whole group.  NULL values are skipped; a
-    group with none gives NULL.
+    Normal groups use the built-in ``median``.  For hot groups the rows are
+    counted per distinct value, and the one or two values in the middle are picked
+    by running counts, so no task holds a whole group or all repeats of one value.
+    NULL values are skipped; a group with none gives NULL.
     """
     normal, hot_rows = hot.split(df)
     out = []
@@ -179,12 +199,12 @@ def exact_medians(df: DataFrame, keys: list[str], value_cols: list[str], hot: Ho
     if hot_rows is not None:
         base = hot_rows.select(*keys).distinct()
         for v in value_cols:
-            vals = hot_rows.select(*keys, v).filter(F.col(v).isNotNull())
-            pos = sequence_positions(vals, keys, [F.col(v).asc()])
+            counts = _running_counts(hot_rows.filter(F.col(v).isNotNull()), keys, v)
+            last = F.col(POS) + F.col("_rows") - 1
             lo = F.floor((F.col(SIZE) - 1) / 2)
             hi = F.ceil((F.col(SIZE) - 1) / 2)
             mid = (
-                pos.filter((F.col(POS) == lo) | (F.col(POS) == hi))
+                counts.filter(lo.between(F.col(POS), last) | hi.between(F.col(POS), last))
                 .groupBy(*keys).agg(F.avg(v).alias(f"{v}{suffix}"))
             )
             base = base.join(mid, keys, "left")
@@ -192,6 +212,13 @@ def exact_medians(df: DataFrame, keys: list[str], value_cols: list[str], hot: Ho
     return _union_all(out)
 
 
+def salted_join(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join one row per key onto large groups, each dealt to ``SALTS`` tasks by the content of its rows."""
+    salted = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int"))
+    return dealt.join(salted, [*keys, "_salt"], how).drop("_salt")
+
+
 def attach_per_key(rows: DataFrame, per_key: DataFrame, key: str, hot: HotKeys, how: str = "inner") -> DataFrame:
     """Join a one-row-per-key table onto many rows per key.
 
@@ -205,11 +232,10 @@ def attach_per_key(rows: DataFrame, per_key: DataFrame, key: str, hot: HotKeys,
     if normal is not None:
         out.append(normal.join(per_key, key, how))
     if hot_rows is not None:
-        hot_table = per_key if hot.everything else per_key.filter(hot.is_hot())
-        if hot.everything:
-            out.append(hot_rows.join(per_key, key, how))
+        if hot.everything:  # too many keys to broadcast
+            out.append(salted_join(hot_rows, per_key, [key], how))
         else:
-            out.append(hot_rows.join(F.broadcast(hot_table), key, how))
+            out.append(hot_rows.join(F.broadcast(per_key.filter(hot.is_hot())), key, how))
     return _union_all(out)
 
 
