@@ -107,9 +107,13 @@ def forest(setting: ForestSetting, seed: int = 1) -> RandomForestClassifier:
 
 def grid_search(data: DataFrame, grid: Sequence[ForestSetting], folds: Sequence[int], seed: int = 1,
                 parallelism: int = 4, codes: Sequence[int] = CLASS_CODES,
-                weights=CLASS_WEIGHTS) -> DataFrame:
+                weights=CLASS_WEIGHTS, metric: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """One row per setting and fold ('1'..'k') plus a pooled 'avg' row.
 
+    ``metric`` maps out-of-fold rows (fold, target, label, probability) to
+    (fold, score), lower is better, with a NULL fold for the pooled row; by default
+    the score is the weighted log loss.
+
     Every (setting, fold) fit is independent, so all of them go through one
     thread pool.  Scores are computed by Spark from the out-of-fold rows.
     """
@@ -123,12 +127,12 @@ def grid_search(data: DataFrame, grid: Sequence[ForestSetting], folds: Sequence[
     per_setting: dict[int, list[DataFrame]] = {}
     for (i, k), m in zip(pairs, models):
         per_setting.setdefault(i, []).append(
-            _probabilities(m, data.filter(F.col("fold") == k), ["object_id", "fold", "target"]))
+            _probabilities(m, data.filter(F.col("fold") == k), ["object_id", "fold", "target", LABEL]))
     tables = []
     for i, parts in per_setting.items():
         s = grid[i]
         oof = reduce(DataFrame.unionByName, parts)
-        scores = fold_scores(oof, codes=codes, weights=weights)
+        scores = metric(oof) if metric else fold_scores(oof, codes=codes, weights=weights)
         tables.append(scores.select(
             F.lit(s.n_trees).cast("int").alias("n_trees"), F.lit(s.max_features).alias("max_features"),
             F.lit(s.max_depth).cast("int").alias("max_depth"),

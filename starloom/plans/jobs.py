@@ -17,7 +17,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -136,12 +135,12 @@ def _forest_pipeline(features: Sequence[str], setting: tr.ForestSetting, seed: i
 
 def forest_job(spark: SparkSession, data_dir: str, table_fn: Callable, model_name: str,
                grid: Sequence[tr.ForestSetting] = tr.FOREST_GRID_SMALL, k: int = 3,
-               out_dir: str | None = None) -> DataFrame:
-    """Tune a class-weighted forest by pooled out-of-fold loss, refit on all
-    labelled objects, save it with its feature list, and score."""
+               out_dir: str | None = None, metric: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Tune a class-weighted forest by pooled out-of-fold loss (or the caller's
+    ``metric``), refit on all labelled objects, save it with its feature list, and score."""
     out = out_dir or new_run_dir(spark, model_name)
     train = zero_filled_training(table_fn(spark, data_dir, "train"), k)
-    results = tr.grid_search(train.data, grid, range(1, k + 1), SEED, PARALLELISM)
+    results = tr.grid_search(train.data, grid, range(1, k + 1), SEED, PARALLELISM, metric=metric)
     results = _materialize(results)
     write_table(results, f"{out}/cv_results.csv", fmt="csv")
     best = tr.best_setting(results).first()
@@ -232,23 +231,10 @@ def best_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_metric(spark: SparkSession, data_dir: str,
                   metric: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Grid search scored by a caller's metric instead of the weighted log loss.
-
-    ``metric`` maps out-of-fold rows (fold, target, label, probability) to
-    (fold, score) with a NULL fold for the pooled row.  The default is the
-    classification error rate, lower is better.
-    """
-    metric = metric or error_rate
+    """The grid search of :func:`grid_search` scored by a caller's metric, by default
+    the classification error rate, instead of the weighted log loss."""
     train = _basic_training(spark, data_dir)
-    rows = []
-    for s in tr.FOREST_GRID_SMALL[:4]:
-        oof, _ = tr.out_of_fold(train.data, lambda s=s: tr.forest(s, SEED), range(1, 4), parallelism=PARALLELISM)
-        scored = metric(oof.join(train.data.select("object_id", tr.LABEL), "object_id"))
-        rows.append(scored.select(
-            F.lit(s.n_trees).cast("int").alias("n_trees"), F.lit(s.max_features).alias("max_features"),
-            F.lit(s.max_depth).cast("int").alias("max_depth"),
-            F.coalesce(F.col("fold").cast("string"), F.lit("avg")).alias("fold"), "score"))
-    return reduce(DataFrame.unionByName, rows)
+    return tr.grid_search(train.data, tr.FOREST_GRID_SMALL, range(1, 4), SEED, PARALLELISM, metric=metric or error_rate)
 
 
 def error_rate(oof: DataFrame) -> DataFrame:
@@ -399,7 +385,7 @@ def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_engineered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted fold ensemble over 10 stratified folds on engineered features;
     predictions per unlabelled object."""
-    out = new_run_dir(spark, "lgbm")
+    out = new_run_dir(spark, "boosted-engineered")
     train, oof, curves, by_fold = _boosted(spark, data_dir, k=tr.BOOST_FOLDS_FULL)
     spark.createDataFrame(curves, "fold int, round int, train_loss double, valid_loss double") \
         .write.parquet(f"{out}/fold_losses")
@@ -420,8 +406,7 @@ def boosted_engineered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     # Each fold scores in its own projection (14 boosters), and the folds
     # are averaged by one aggregate on the id.
     probs = tr.ensemble_by_union(test, [by_fold[k] for k in sorted(by_fold)], "object_id", scorer=score_fold)
-    return finish_predictions(spark, probs, "lgbm", score, out)
-
+    return finish_predictions(spark, probs, "boosted_engineered", score, out)
 
 
 # ---------------------------------------------------------------- scoring arriving data
