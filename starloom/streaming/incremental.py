@@ -24,6 +24,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,22 +103,29 @@ class HistoryTable:
         stored = self.spark.read.parquet(self.path).filter(F.col("_bucket").isin(touched)) \
             .filter(F.col("batch") <= up_to_batch)
         newest = stored.groupBy("batch").agg(F.max("_attempt").alias("_attempt"))
-        stored = stored.join(F.broadcast(newest), ["batch", "_attempt"], "left_semi")
+        stored = stored.join(newest, ["batch", "_attempt"], "left_semi")
         return stored.join(keyed, ["_bucket", "object_id"], "left_semi").drop("_bucket", "batch", "_attempt")
 
 
 def run_whole_series_scoring(spark: SparkSession, source: str, scorer: Scorer, history: str, staging: str,
-                             checkpoint: str, files_per_batch: int | None = 1) -> None:
+                             checkpoint: str, files_per_batch: int | None = 1,
+                             buckets: int = HISTORY_BUCKETS) -> None:
     """Store each batch, rescore the objects it touched on their whole stored
-    history, and stage those scores by batch id."""
-    store = HistoryTable(spark, history)
+    history, and stage those scores by batch id.
+
+    Choose ``buckets`` so that one bucket of the whole history is a few GB, and keep
+    it for the life of the history table.
+    """
+    store = HistoryTable(spark, history, buckets)
     stage = StagingTable(spark, staging)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         store.append(batch, batch_id, time.time_ns())
         touched = batch.select("object_id").distinct()
-        full = store.rows_of(touched, batch_id)
+        # the scorer reads the rows several times; the history is read once
+        full = store.rows_of(touched, batch_id).persist(StorageLevel.DISK_ONLY)
         stage.append(probability_columns(scorer(full)), batch_id)
+        full.unpersist()
 
     _run(observation_stream(spark, source, files_per_batch), per_batch, checkpoint)
 
