@@ -10,16 +10,16 @@ from ..operators.skew import HotKeys, detect_hot_keys
 from ..sources.tables import read_metadata, read_observations, read_target_classes, valid_observations
 
 
-def valid_obs(spark: SparkSession, data_dir: str, which: str = "test") -> DataFrame:
-    return valid_observations(spark, data_dir, f"{which}_observations")
+def valid_obs(spark: SparkSession, data_dir: str, which: str = "test", fmt: str = "parquet") -> DataFrame:
+    return valid_observations(spark, data_dir, f"{which}_observations", fmt)
 
 
-def raw_obs(spark: SparkSession, data_dir: str, which: str = "test") -> DataFrame:
-    return read_observations(spark, data_dir, f"{which}_observations")
+def raw_obs(spark: SparkSession, data_dir: str, which: str = "test", fmt: str = "parquet") -> DataFrame:
+    return read_observations(spark, data_dir, f"{which}_observations", fmt)
 
 
-def metadata(spark: SparkSession, data_dir: str, which: str = "test") -> DataFrame:
-    return read_metadata(spark, data_dir, f"{which}_metadata")
+def metadata(spark: SparkSession, data_dir: str, which: str = "test", fmt: str = "parquet") -> DataFrame:
+    return read_metadata(spark, data_dir, f"{which}_metadata", fmt)
 
 
 def target_classes(spark: SparkSession, data_dir: str) -> DataFrame:

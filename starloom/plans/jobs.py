@@ -54,18 +54,19 @@ class TrainingTable:
 # ---------------------------------------------------------------- feature tables
 
 
-def basic_table(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
-    obs = valid_obs(spark, data_dir, which)
-    return join_metadata(aggregate_by_spec(obs, BASIC, hot=hot_objects(obs)), metadata(spark, data_dir, which))
+def basic_table(spark: SparkSession, data_dir: str, which: str, fmt: str = "parquet") -> DataFrame:
+    obs = valid_obs(spark, data_dir, which, fmt)
+    return join_metadata(aggregate_by_spec(obs, BASIC, hot=hot_objects(obs)), metadata(spark, data_dir, which, fmt))
 
 
-def engineered_table(spark: SparkSession, data_dir: str, which: str, sampling: bool = False) -> DataFrame:
+def engineered_table(spark: SparkSession, data_dir: str, which: str, fmt: str = "parquet",
+                     sampling: bool = False) -> DataFrame:
     """Engineered aggregates, flux ratios and the 34 series columns, with metadata."""
-    obs = valid_obs(spark, data_dir, which)
+    obs = valid_obs(spark, data_dir, which, fmt)
     hot = hot_objects(obs)
     spec = ENGINEERED_SAMPLING if sampling else ENGINEERED
     feats = engineered_features(obs, DEFAULT_SERIES_SPEC, hot, agg_spec=spec)
-    return join_metadata(feats, metadata(spark, data_dir, which))
+    return join_metadata(feats, metadata(spark, data_dir, which, fmt))
 
 
 def sampling_table(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
@@ -74,9 +75,9 @@ def sampling_table(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
                          metadata(spark, data_dir, which))
 
 
-def scoring_rows(spark: SparkSession, data_dir: str, table: DataFrame) -> DataFrame:
+def scoring_rows(spark: SparkSession, data_dir: str, table: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Every distinct unlabelled object, with its features where it has valid rows."""
-    ids = raw_obs(spark, data_dir).select("object_id").distinct()
+    ids = raw_obs(spark, data_dir, fmt=fmt).select("object_id").distinct()
     return ids.join(table, "object_id", "left")
 
 
@@ -135,11 +136,12 @@ def _forest_pipeline(features: Sequence[str], setting: tr.ForestSetting, seed: i
 
 def forest_job(spark: SparkSession, data_dir: str, table_fn: Callable, model_name: str,
                grid: Sequence[tr.ForestSetting] = tr.FOREST_GRID_SMALL, k: int = 3,
-               out_dir: str | None = None, metric: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+               out_dir: str | None = None, metric: Callable[[DataFrame], DataFrame] | None = None,
+               fmt: str = "parquet") -> DataFrame:
     """Tune a class-weighted forest by pooled out-of-fold loss (or the caller's
     ``metric``), refit on all labelled objects, save it with its feature list, and score."""
     out = out_dir or new_run_dir(spark, model_name)
-    train = zero_filled_training(table_fn(spark, data_dir, "train"), k)
+    train = zero_filled_training(table_fn(spark, data_dir, "train", fmt), k)
     results = tr.grid_search(train.data, grid, range(1, k + 1), SEED, PARALLELISM, metric=metric)
     results = _materialize(results)
     write_table(results, f"{out}/cv_results.csv", fmt="csv")
@@ -147,13 +149,23 @@ def forest_job(spark: SparkSession, data_dir: str, table_fn: Callable, model_nam
     setting = tr.ForestSetting(int(best["n_trees"]), best["max_features"], int(best["max_depth"]))
     model = _forest_pipeline(train.features, setting).fit(train.data.drop(tr.FEATURES))
     model.write().save(f"{out}/model")
-    test = scoring_rows(spark, data_dir, table_fn(spark, data_dir, "test"))
-    test = prep.impute_zero(test, train.features)
-    probs = PipelineModel.load(f"{out}/model").transform(test) \
-        .select("object_id", vector_to_array(F.col("probability")).alias("probability"))
+    probs = saved_forest_probabilities(spark, f"{out}/model", data_dir, table_fn, fmt)
     return finish_predictions(spark, probs, model_name, float(best["score"]), out)
 
 
+def saved_forest_probabilities(spark: SparkSession, model_path: str, data_dir: str, table_fn: Callable = basic_table,
+                               fmt: str = "parquet") -> DataFrame:
+    """Class probabilities of every unlabelled object of a folder from a saved forest.
+
+    ``table_fn`` builds the features that the forest was trained on; ``fmt`` is
+    ``parquet`` or ``csv``.  The saved model names its features, so nothing is trained.
+    """
+    model = PipelineModel.load(model_path)
+    rows = scoring_rows(spark, data_dir, table_fn(spark, data_dir, "test", fmt), fmt)
+    return model.transform(prep.impute_zero(rows, model.stages[0].getInputCols())) \
+        .select("object_id", vector_to_array(F.col("probability")).alias("probability"))
+
+
 def forest_basic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned forest on basic flux statistics; predictions for every unlabelled object."""
     return forest_job(spark, data_dir, basic_table, "forest_basic")

@@ -46,3 +46,15 @@ def test_predictions_cover_each_object_once(spark, folder):
     q = (1 - known).prod(axis=1)
     prior = (got.class_99 * q.mean() / q).dropna()
     assert prior.std() < 1e-9
+
+
+def test_saved_forest_scores_csv_like_parquet(spark, folder, tmp_path):
+    tiny = [training.ForestSetting(3, "sqrt", 3)]
+    jobs.forest_job(spark, folder, jobs.basic_table, "tiny", tiny, k=2, out_dir=f"{tmp_path}/run")
+    for name in ("test_observations", "test_metadata"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.option("header", True).csv(f"{tmp_path}/{name}.csv")
+    scored = [jobs.saved_forest_probabilities(spark, f"{tmp_path}/run/model", str(d), fmt=fmt).collect()
+              for d, fmt in ((folder, "parquet"), (tmp_path, "csv"))]
+    parquet, csv = ({r.object_id: r.probability for r in rows} for rows in scored)
+    assert parquet.keys() == csv.keys() and len(parquet)
+    assert all(p == pytest.approx(csv[k]) for k, p in parquet.items())
