@@ -28,6 +28,10 @@ MIN_PERCENT = 85
 BANDS = 32
 ROWS = 6  # at 85 % similarity, a pair shares no bucket once in four million times
 
+# one document is kept of texts that are this much alike
+REPEATED_PERCENT = 80
+REPEATED_ROWS = 5  # at 80 % similarity, a pair shares no bucket three times in a million
+
 SKETCH = "doc_id long, n_shingles long, set_key binary, buckets array<long>"
 
 
@@ -166,9 +170,11 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT, size: int = SHI
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep the row with the smallest id of each group of near-duplicates, with all
-    its columns; of rows that repeat an id, one stays. Rows without an id stay."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").groupBy("doc_id").count()
+    """Keep the row with the smallest id of each group of texts that are at least
+    REPEATED_PERCENT alike, with all its columns; of rows that repeat an id, one stays.
+    Rows without an id stay."""
+    groups = near_duplicates(docs, REPEATED_PERCENT, rows=REPEATED_ROWS)
+    kept = groups.where("kept and doc_id is not null").groupBy("doc_id").count()
     once = docs.join(kept.where("count = 1").select("doc_id"), "doc_id", "left_semi")
     repeated = docs.join(kept.where("count > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return once.unionByName(repeated).unionByName(docs.where("doc_id is null")).select(docs.columns)

@@ -56,6 +56,17 @@ def test_odd_rows(odd_docs, odd_rows, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_one_text_stays_of_a_pair_just_over_80_percent_alike(spark):
+    rng = random.Random(8)
+    words = sentence(rng, 104).split()
+    changed = [*words[:30], "x", *words[31:70], "x", *words[71:]]
+    a, b = shingles(" ".join(words)), shingles(" ".join(changed))
+    assert 0.81 < len(a & b) / len(a | b) < 0.82
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, sentence(rng, 104))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in without_near_duplicates(docs).collect()) == [1, 3]
+    assert near_duplicates(docs).where("kept").count() == 3
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(1, 20)] + [(100, k) for k in range(101, 130)] + [(7, 7)]
     got = {r.node: r.label for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
