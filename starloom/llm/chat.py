@@ -32,16 +32,39 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def _path_keys(turns: DataFrame) -> DataFrame:
-    """Number the turns of each conversation and key each by all turns up to it."""
+def _keyed(turns: DataFrame) -> DataFrame:
+    """Number the turns of each conversation and key each by all turns up to it. Add the
+    key of the turn before (parent) and of the conversation's last turn (last)."""
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     turns = turns.withColumn("depth", F.row_number().over(order))
     for name, salt in (("k1", 1), ("k2", 2)):
         turns = turns.withColumn(name, F.bit_xor(F.xxhash64(F.lit(salt), "depth", "role", "text")).over(so_far))
     key = F.concat(F.lpad(F.hex("k1"), 16, "0"), F.lpad(F.hex("k2"), 16, "0"))
-    turns = turns.withColumn("key", key).withColumn("path", F.collect_list("key").over(so_far))
-    return turns.drop("k1", "k2")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (turns.withColumn("key", key).withColumn("parent", F.lag("key").over(order))
+            .withColumn("last", F.last("key").over(whole)).drop("k1", "k2"))
+
+
+def _first_written(turns: DataFrame) -> DataFrame:
+    """For each key, the number of the first conversation that holds it.
+
+    Conversations are numbered in the order of their routes: the first turn and each
+    turn that other conversations continue differently. Those that share turns are then
+    neighbours, so trees come out depth first when each conversation adds its new turns.
+    Turns without alternatives add nothing to a route, however long a conversation is.
+    """
+    # equal conversations end in the same key and count once
+    steps = staged(turns.groupBy("last", "depth").agg(F.min("key").alias("key"), F.min("parent").alias("parent")), "steps")
+    forks = steps.where("parent is not null").groupBy("parent").agg(F.min("key").alias("lo"), F.max("key").alias("hi"))
+    # written first: the join then reads plain shuffles, and Spark splits a turn with very many continuations
+    forks = staged(forks.where("lo < hi").select("parent"), "forks")
+    choices = steps.where("parent is null").select("last", "depth", "key").unionByName(
+        steps.join(forks, "parent").select("last", "depth", "key"))
+    routes = choices.groupBy("last").agg(F.array_sort(F.collect_list(F.struct("depth", "key"))).alias("route"))
+    routes = routes.select("last", F.col("route.key").alias("route"), F.lit(1).cast("long").alias("one"))
+    numbers = staged(with_running_total(routes, [F.col("route"), F.col("last")], "one", "number").select("last", "number"), "routes")
+    return steps.join(numbers, "last").groupBy("key").agg(F.min("number").alias("first"))
 
 
 def prefix_trees(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -57,13 +80,14 @@ def prefix_trees(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     turns = conversations.select(
         F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
         *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")])
-    turns = staged(_path_keys(turns), "turns")
+    turns = staged(_keyed(turns), "turns")
     members = turns.select("conv_id", "depth", "key")
     formatted = F.concat(F.lit(TURN_START), escaped(F.col("role")), F.lit(ROLE_END), F.col("body"), F.lit(TURN_END))
-    nodes = (turns.groupBy("key").agg(*[F.min(c).alias(c) for c in ("depth", "role", "text", "path")])
+    nodes = (turns.groupBy("key").agg(*[F.min(c).alias(c) for c in ("depth", "role", "text")])
+             .join(_first_written(turns), "key")
              .withColumn("body", escaped(F.col("text"))).drop("text").withColumn("formatted", formatted)
              .withColumn("size", F.length("formatted").cast("long")))
-    nodes = staged(with_running_total(nodes, [F.col("path")], "size", "start"), "nodes")
+    nodes = staged(with_running_total(nodes, [F.col("first"), F.col("depth")], "size", "start"), "nodes")
     # turns before and after one in its conversations tell its position and where its continuations end
     placed = members.join(nodes.select("key", "size", (F.col("start") + F.col("size")).alias("end")), "key")
     before = Window.partitionBy("conv_id").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)

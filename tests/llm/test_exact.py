@@ -81,3 +81,20 @@ def test_chats_round_trip_and_share_first_turns(spark):
         assert not re.search(r"</s>|\[INST\]|<\|", n.body)
     empty = read_conversations(*prefix_trees(table.limit(0)))
     assert empty.count() == 0
+
+
+def test_a_long_chat_takes_no_more_room_than_its_turns(spark):
+    # made-up turns: one long chat, and short ones that leave it after some turns
+    rows = [(0, t, "user", f"turn {t}") for t in range(20_000)]
+    rows += [(c, t, "user", f"turn {t}" if t < 3 * c else f"other {c}") for c in range(1, 9) for t in range(3 * c + 2)]
+    nodes, members = prefix_trees(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert members.count() == len(rows)
+    nodes = sorted(nodes.collect(), key=lambda n: n.start)
+    assert len(nodes) == 20_000 + 8 * 2
+    assert all(a.end == b.start for a, b in zip(nodes, nodes[1:]))
+    above = []  # depth first: the turns before one in its conversation are those still open
+    for n in nodes:
+        while above and above[-1] <= n.start:
+            above.pop()
+        assert len(above) == n.depth - 1
+        above.append(n.attended_until)
