@@ -62,3 +62,15 @@ def test_licenses(spark, odd_docs, odd_rows, no_docs):
     assert (got[4].n_words, got[4].notices, got[5].notices) == (0, [], [])
     assert find_licenses(odd_docs).count() == len(odd_rows)
     assert find_licenses(no_docs).count() == 0
+
+
+def test_licenses_wrapped_over_lines(spark):
+    before = "Copyright holders and all others may read the following words with care before they go on."
+    texts = ["Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+             f"{before} Redistribution and use in source\n * and binary forms, with or\n *\n * without modification, are permitted",
+             "\n".join("Licensed under the Apache License, Version 2.0".split()),
+             "Redistribution and use in source\n" + "other words " * 10 + "\nand binary forms, with or without modification",
+             "It was released last year to all who asked for it.\nUse it under the terms of the license."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [n.label for n in r.notices] for r in find_licenses(docs).collect()}
+    assert got == {0: ["bsd"], 1: ["bsd"], 2: ["apache"], 3: [], 4: []}
