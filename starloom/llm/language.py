@@ -20,8 +20,7 @@ from .words import bounded_slices, words_of
 HIDDEN = 16
 PIECE_BYTES = 32
 SAMPLE_PER_LANGUAGE = 400   # documents, about
-SAMPLE_CHARS = 20_000        # longer documents are not learned from
-MAX_LANGUAGES = 500          # the most frequent ones
+SAMPLE_CHARS = 20_000        # longer documents are learned from only where a language has no others
 EPOCHS = 3
 UNKNOWN = "und"
 
@@ -142,12 +141,14 @@ def held_out(doc_id: Column) -> Column:
 
 def fit_languages(docs: DataFrame) -> dict | None:
     """Train on a sample of labelled documents, about SAMPLE_PER_LANGUAGE of each
-    language; None without any label."""
+    language; None without any label. A language with long documents only is learned
+    from the shortest of them."""
     labelled = docs.where("lang is not null and text is not null and doc_id is not null").where(~held_out(F.col("doc_id")))
-    labelled = labelled.where(F.length("text") <= SAMPLE_CHARS)
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
+    short = F.length("text") <= SAMPLE_CHARS
+    counts = labelled.groupBy("lang").agg(F.count_if(short).alias("count"), F.min(F.struct(F.length("text"), "doc_id")).alias("least"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_003)) * F.col("count")
-    sample = (labelled.join(F.broadcast(counts), "lang").where(chance < SAMPLE_PER_LANGUAGE * 1_000_003)
+    chosen = (short & (chance < SAMPLE_PER_LANGUAGE * 1_000_003)) | (F.col("doc_id") == F.col("least.doc_id"))
+    sample = (labelled.join(F.broadcast(counts), "lang").where(chosen)  # one row for each language
               .select("doc_id", "text", "lang").toArrow().sort_by("doc_id").combine_chunks())
     if not sample.num_rows:
         return None
@@ -171,6 +172,18 @@ def identify_language(docs: DataFrame, model: dict | None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(scores, schema)
 
 
+def in_known_language(docs: DataFrame, model: dict | None) -> DataFrame:
+    """Drop rows without text in any language: null, empty, or without a letter. Texts are
+    judged where they are read, so nothing is shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # a few kilobytes of weights
+
+    def keep(batches):
+        for batch in bounded_slices(batches, "text"):
+            yield batch.filter(pa.array([name != UNKNOWN for name in predict(shared.value, batch.column("text"))[0]], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the labelled ones."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")

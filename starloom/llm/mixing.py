@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .staging import staged
+from .staging import staged, without_ids
 from .words import Words, bounded_slices, text_bytes, words_of
 
 WORD_ROWS, TRIGRAM_ROWS = 1 << 18, 1 << 15
@@ -172,7 +172,8 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     docs = docs.select("doc_id", "text")
     fitted = fit_domains(docs, labelled)
     if fitted is None:
-        return docs.select("doc_id", F.size(F.split(F.trim("text"), r"\s+")).cast("long").alias("tokens"),
+        words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^ \t-\r]+"))
+        return docs.select("doc_id", words.cast("long").alias("tokens"),
                            F.create_map().cast("map<string,double>").alias("domains"), F.lit(1.0).alias("rate"))
     model, shares = fitted
     names, width = model.names, len(model.names)
@@ -207,10 +208,10 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
 
 def used_once(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Keep each document with its rate as the chance, all with a rate of 1 or more.
-    The draw depends on the id alone. Rows without an id stay."""
+    The draw depends on the id alone. Rows without an id stay. No document is used twice,
+    so a domain with less text than its share stays below it."""
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1_000_003)) / 1_000_003
-    out = rates.where(F.col("doc_id").isNotNull() & (chance >= F.col("rate"))).select("doc_id").distinct()
-    return docs.join(out, "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, rates.where(chance >= F.col("rate")))
 
 
 def labelled_domains(labels: DataFrame) -> DataFrame:

@@ -24,6 +24,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is not among ``dropped``. These ids are written
+    first: Spark then knows how few they are and need not shuffle all texts."""
+    ids = staged(dropped.select("doc_id").where("doc_id is not null").distinct(), "dropped")
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+
+
 def with_running_total(df: DataFrame, order: list[Column], amount: str, total: str) -> DataFrame:
     """Add ``total``: the sum of ``amount`` over all rows sorted before this one.
 

@@ -66,8 +66,8 @@ class WordEncoder:
             self._forget()
         new = ~np.isin(keys, self._keys, assume_unique=True)
         if new.any():
-            at, text = at[new], words.data.tobytes()
-            self._learn(keys[new], [text[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())])
+            at, text = at[new], memoryview(words.data)
+            self._learn(keys[new], [str(text[a:b], "utf-8") for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())])
         slot = np.searchsorted(self._keys, keys)[row]
         each = self._length[slot]
         before = np.concatenate([[0], np.cumsum(each)])
@@ -190,7 +190,8 @@ class TokenFile:
 
 
 def read_token_documents(files: DataFrame) -> DataFrame:
-    """Read the files back: doc_id, start, n_tokens and the checksum of each document's ids."""
+    """Read the files back: doc_id, start, n_tokens, the checksum of each document's ids,
+    and the path of its file, without the endings ``.arrow`` and ``.docs``."""
 
     def read(batches):
         for batch in batches:
@@ -200,18 +201,19 @@ def read_token_documents(files: DataFrame) -> DataFrame:
                 table = file.documents.combine_chunks()
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": table["doc_id"].combine_chunks(), "start": pa.array(table["start"].to_numpy() + start),
-                    "n_tokens": table["n_tokens"].combine_chunks(), "ids_crc32": pa.array(sums, pa.int64())})
+                    "n_tokens": table["n_tokens"].combine_chunks(), "ids_crc32": pa.array(sums, pa.int64()),
+                    "path": pa.array([path] * len(sums), pa.string())})
 
     tasks = max(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     return files.select("path", "start").repartition(tasks, "path").mapInArrow(
-        read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+        read, "doc_id long, start long, n_tokens long, ids_crc32 long, path string")
 
 
-def token_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Write all documents to token files in the shared folder and read them back."""
+def token_documents(docs: DataFrame, tokenizer_path: str | None = None, folder: str | None = None) -> DataFrame:
+    """Write all documents to token files and read them back. ``folder`` must be one that
+    all executors share; by default it is a new one below ``spark.checkpoint.dir``."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    folder = new_folder(docs.sparkSession, "tokens")
-    return read_token_documents(write_token_files(docs, folder, path))
+    return read_token_documents(write_token_files(docs, folder or new_folder(docs.sparkSession, "tokens"), path))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

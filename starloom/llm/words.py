@@ -125,7 +125,7 @@ def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mixed(sums + np.minimum(room, size).astype(np.uint64) * weights[size]), first
 
 
-def bounded_slices(batches, text: str, limit: int = 8 << 20):
+def bounded_slices(batches, text: str, limit: int = 1 << 20):
     """Cut Arrow batches so that the texts of one piece hold about ``limit`` bytes;
     a longer text comes alone."""
     for batch in batches:

@@ -6,7 +6,8 @@ import random
 
 import numpy as np
 
-from starloom.llm.decontamination import find_leaks, without_leaks
+from starloom.llm import decontamination
+from starloom.llm.decontamination import find_leaks, item_indexes, short_items, without_leaks
 from starloom.llm.licenses import find_licenses
 from starloom.llm.nearest import nearest_neighbours
 from texts import sentence
@@ -50,6 +51,38 @@ def test_leaks_are_found_and_clean_text_stays(spark, odd_docs, no_docs):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0 == find_leaks(no_docs, benchmark).count()
 
 
+def test_an_item_is_judged_by_itself(spark):
+    rng = random.Random(8)
+    question, answer = sentence(rng, 20), "mobari kesola nudepi"
+    scattered = f"{question} {sentence(rng, 300, 'fa ge')} mobari {sentence(rng, 50, 'fa ge')} kesola nudepi"
+    docs = spark.createDataFrame([(1, scattered), (2, f"yes {question} {answer}"), (3, "yes it is")], "doc_id long, text string")
+    items = [(1, f"{question}\n{answer}"), (2, "yes"), (3, "is it\nyes")]
+    longer = [*items, (4, sentence(rng, 600, "xu yo"))]
+    for rows in (items, longer):
+        benchmark = spark.createDataFrame(rows, "item_id long, text string")
+        assert [(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()] == [(2, 1)]
+        assert sorted(r.doc_id for r in without_leaks(docs, benchmark).collect()) == [1, 3]
+        assert sorted(r.item_id for r in short_items(benchmark).collect()) == [2, 3]
+
+
+def test_block_max_search_equals_scoring_every_item(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SHARD_CHARS", 20_000)
+    rng = random.Random(9)
+    benchmark = spark.createDataFrame([(k, sentence(rng, rng.randint(8, 90), "ba de ki")) for k in range(400)], "item_id long, text string")
+    indexes = [index for group in item_indexes(benchmark) for index in group]
+    assert len(indexes) > 4 and sum(len(index.item_ids) for index in indexes) == 400
+    for index in indexes:
+        for _ in range(60):
+            terms = sorted(rng.sample(range(len(index.terms)), rng.randint(1, min(40, len(index.terms)))))
+            scores = np.zeros(len(index.item_ids))
+            for t in terms:
+                scores[index.items[index.first[t]:index.first[t + 1]]] += index.weights[index.first[t]:index.first[t + 1]]
+            clear = np.abs(scores - index.thresholds) > 1e-9
+            got = dict(index.search(terms))
+            assert {i for i in got if clear[i]} == set(np.flatnonzero((scores > index.thresholds) & clear))
+            assert all(np.isclose(score, scores[i]) for i, score in got.items())
+
+
 def test_licenses(spark, odd_docs, odd_rows, no_docs):
     texts = ["The MIT license, the mit License", "under the license apache, version 2.0 LICENSED!", "general public license",
              "text\nThis work was licensed under the GNU General Public Licence, version 3.\ntext", None, "licensed under the"]
