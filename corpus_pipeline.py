@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm.decontamination import without_leaks
-from starloom.llm.language import UNKNOWN, fit_languages, identify_language
+from starloom.llm.language import fit_languages, in_known_language
 from starloom.llm.mixing import TARGETS, labelled_domains, mixing_rates, used_once
 from starloom.llm.near_duplicates import without_near_duplicates
 from starloom.llm.staging import staged
@@ -19,8 +19,7 @@ from starloom.llm.token_files import token_documents
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without text in any language: null, empty, or without a letter."""
-    rejected = identify_language(docs, fit_languages(docs)).where(f"lang_pred = '{UNKNOWN}'").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return in_known_language(docs, fit_languages(docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,7 +39,7 @@ def mixed_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write token files and return where each document lies in them."""
+    """Write token files and return each document's file and place in it."""
     return token_documents(docs)
 
 
