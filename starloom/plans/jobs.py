@@ -148,7 +148,7 @@ def forest_job(spark: SparkSession, data_dir: str, table_fn: Callable, model_nam
     best = tr.best_setting(results).first()
     setting = tr.ForestSetting(int(best["n_trees"]), best["max_features"], int(best["max_depth"]))
     model = _forest_pipeline(train.features, setting).fit(train.data.drop(tr.FEATURES))
-    model.write().save(f"{out}/model")
+    save_model(spark, model, out, table_fn)
     probs = saved_forest_probabilities(spark, f"{out}/model", data_dir, table_fn, fmt)
     return finish_predictions(spark, probs, model_name, float(best["score"]), out)
 
@@ -166,6 +166,32 @@ def saved_forest_probabilities(spark: SparkSession, model_path: str, data_dir: s
         .select("object_id", vector_to_array(F.col("probability")).alias("probability"))
 
 
+#: Feature tables by the name that a saved model carries.
+FEATURE_TABLES = {"basic": basic_table, "engineered": engineered_table}
+
+
+def save_model(spark: SparkSession, model: PipelineModel, folder: str, table_fn: Callable) -> None:
+    """Save a fitted pipeline below ``folder`` with the name of its feature table, so that
+    the folder is all that scoring needs. Other feature functions are saved without a name."""
+    model.write().save(f"{folder}/model")
+    for name, known in FEATURE_TABLES.items():
+        if table_fn is known:
+            spark.createDataFrame([(name,)], "feature_table string").write.json(f"{folder}/features")
+
+
+def score_saved_model(spark: SparkSession, folder: str, data_dir: str, fmt: str = "csv") -> DataFrame:
+    """Class probabilities and unknown-class score of every unlabelled object with a valid
+    row, from the model and feature table saved in ``folder``. Nothing is fitted.
+
+    ``data_dir`` holds test_observations and test_metadata, as CSV with headers by default.
+    """
+    table_fn = FEATURE_TABLES[spark.read.schema("feature_table string").json(f"{folder}/features").first()[0]]
+    model = PipelineModel.load(f"{folder}/model")
+    rows = prep.impute_zero(table_fn(spark, data_dir, "test", fmt), model.stages[0].getInputCols())
+    probs = model.transform(rows).select("object_id", vector_to_array(F.col("probability")).alias("probability"))
+    return unknown_class_score(_materialize(probability_columns(probs))).drop("q")
+
+
 def forest_basic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned forest on basic flux statistics; predictions for every unlabelled object."""
     return forest_job(spark, data_dir, basic_table, "forest_basic")
@@ -179,13 +205,13 @@ def forest_engineered_job(spark: SparkSession, data_dir: str) -> DataFrame:
 FIXED_FOREST = tr.ForestSetting(100, "sqrt", 10)
 
 
-def _basic_training(spark: SparkSession, data_dir: str, k: int = 3) -> TrainingTable:
+def basic_training(spark: SparkSession, data_dir: str, k: int = 3) -> TrainingTable:
     return zero_filled_training(basic_table(spark, data_dir, "train"), k)
 
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled object predicted once by a forest fitted on the other folds."""
-    train = _basic_training(spark, data_dir)
+    train = basic_training(spark, data_dir)
     oof, _ = tr.out_of_fold(train.data, lambda: tr.forest(FIXED_FOREST, SEED), range(1, 4),
                             parallelism=PARALLELISM)
     return oof.select("object_id", F.col("fold").cast("int"), "target", "probability")
@@ -199,13 +225,18 @@ def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration_table(out_of_fold_predictions(spark, data_dir))
 
 
+def save_random_forest(spark: SparkSession, train: TrainingTable) -> str:
+    """Fit a forest on all labelled objects and save it with its feature list; return its folder."""
+    out = new_run_dir(spark, "random-forest")
+    save_model(spark, _forest_pipeline(train.features, FIXED_FOREST).fit(train.data.drop(tr.FEATURES)), out, basic_table)
+    return out
+
+
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest fitted on all labelled objects, saved with its feature list and
     reloaded; its class probabilities for the labelled objects."""
-    train = _basic_training(spark, data_dir)
-    out = new_run_dir(spark, "random-forest")
-    _forest_pipeline(train.features, FIXED_FOREST).fit(train.data.drop(tr.FEATURES)).write().save(f"{out}/model")
-    model = PipelineModel.load(f"{out}/model")
+    train = basic_training(spark, data_dir)
+    model = PipelineModel.load(f"{save_random_forest(spark, train)}/model")
     probs = model.transform(train.data.drop(tr.FEATURES)) \
         .select("object_id", vector_to_array(F.col("probability")).alias("probability"))
     return probability_columns(probs)
@@ -214,7 +245,7 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlabelled objects with a valid row scored by the fitted forest, with
     the unknown-class score."""
-    train = _basic_training(spark, data_dir)
+    train = basic_training(spark, data_dir)
     model = _forest_pipeline(train.features, FIXED_FOREST).fit(train.data.drop(tr.FEATURES))
     test = prep.impute_zero(basic_table(spark, data_dir, "test"), train.features)
     probs = model.transform(test).select("object_id", vector_to_array(F.col("probability")).alias("probability"))
@@ -224,7 +255,7 @@ def predict_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fold and pooled out-of-fold loss of every setting of the small forest grid."""
-    train = _basic_training(spark, data_dir)
+    train = basic_training(spark, data_dir)
     return tr.grid_search(train.data, tr.FOREST_GRID_SMALL, range(1, 4), SEED, PARALLELISM)
 
 
@@ -245,7 +276,7 @@ def custom_metric(spark: SparkSession, data_dir: str,
                   metric: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The grid search of :func:`grid_search` scored by a caller's metric, by default
     the classification error rate, instead of the weighted log loss."""
-    train = _basic_training(spark, data_dir)
+    train = basic_training(spark, data_dir)
     return tr.grid_search(train.data, tr.FOREST_GRID_SMALL, range(1, 4), SEED, PARALLELISM, metric=metric or error_rate)
 
 

@@ -129,14 +129,19 @@ FROM ({basic_sampling_sql(VALID_TEST_OBS)}) t, m
 """
 
 
-def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unlabelled features imputed with training means, then centred and
-    scaled with the training mean and population deviation."""
+def standardized_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Labelled and unlabelled features, both imputed with training means, then centred
+    and scaled with the training mean and population deviation."""
     train = _as_double(sampling_features(spark, data_dir, "train"), SAMPLING_COLUMNS)
     test = _as_double(sampling_features(spark, data_dir, "test"), SAMPLING_COLUMNS)
     imputer = prep.MeanImputer(inputCols=SAMPLING_COLUMNS).fit(train)
     scaler = prep.PopulationScaler(inputCols=SAMPLING_COLUMNS).fit(imputer.transform(train))
-    return scaler.transform(imputer.transform(test))
+    return scaler.transform(imputer.transform(train)), scaler.transform(imputer.transform(test))
+
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlabelled features on the scale of the labelled ones."""
+    return standardized_features(spark, data_dir)[1]
 
 
 STANDARDIZE_SQL = f"""

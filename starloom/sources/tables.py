@@ -20,13 +20,17 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one of the known tables with its declared schema."""
+    """Read one of the known tables with its declared schema.
+
+    CSV columns are found by the names in the header, in any order; all files of a
+    table must have the same header.
+    """
     schema = SCHEMAS[name]
-    reader = spark.read.schema(schema)
     path = table_path(data_dir, name, fmt)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "FAILFAST").csv(path)
-    return reader.parquet(path)
+        text = spark.read.option("header", True).option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
+        return text.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return spark.read.schema(schema).parquet(path)
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:

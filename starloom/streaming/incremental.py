@@ -124,8 +124,10 @@ def run_whole_series_scoring(spark: SparkSession, source: str, scorer: Scorer, h
         touched = batch.select("object_id").distinct()
         # the scorer reads the rows several times; the history is read once
         full = store.rows_of(touched, batch_id).persist(StorageLevel.DISK_ONLY)
-        stage.append(probability_columns(scorer(full)), batch_id)
-        full.unpersist()
+        try:
+            stage.append(probability_columns(scorer(full)), batch_id)
+        finally:
+            full.unpersist()
 
     _run(observation_stream(spark, source, files_per_batch), per_batch, checkpoint)
 

@@ -32,7 +32,7 @@ def test_custom_metric_scores_the_whole_grid(spark, folder):
 
 
 def test_the_metric_decides_the_choice(spark, folder):
-    train = jobs._basic_training(spark, folder)
+    train = jobs.basic_training(spark, folder)
     grid = [training.ForestSetting(2, "sqrt", 1), training.ForestSetting(1, "sqrt", 2)]
     flat = training.best_setting(training.grid_search(train.data, grid, [1, 2, 3], metric=constant_score)).first()
     assert (flat.n_trees, flat.score) == (1, 1.0)  # a tie goes to fewer trees

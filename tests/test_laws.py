@@ -106,7 +106,7 @@ def test_out_of_fold_forest_laws(spark):
 
 
 def test_saved_forest_scores_the_same(spark, tmp_path):
-    train = jobs._basic_training(spark, scale_dir(SF))
+    train = jobs.basic_training(spark, scale_dir(SF))
     model = jobs._forest_pipeline(train.features, jobs.FIXED_FOREST).fit(train.data.drop("features"))
     path = str(tmp_path / "forest")
     model.write().save(path)
