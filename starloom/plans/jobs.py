@@ -30,16 +30,18 @@ from ..operators import prepare as prep
 from ..operators import training as tr
 from ..operators.aggregates import BASIC, BASIC_SAMPLING, ENGINEERED, ENGINEERED_SAMPLING, aggregate_by_spec, \
     join_metadata
-from ..operators.metrics import calibration_table, fold_scores, weighted_log_loss
+from ..operators.forest_tuning import tune_forest
+from ..operators.metrics import calibration_table, class_weight_map, fold_scores, weighted_log_loss
 from ..operators.scoring import probability_columns, unknown_class_score
 from ..operators.series import DEFAULT_SERIES_SPEC
 from ..session import checkpoint_dir
 from ..sources.sinks import new_run_dir, read_predictions, write_predictions, write_table
-from .common import hot_objects, metadata, raw_obs, valid_obs
+from .common import hot_objects, metadata, raw_obs, target_classes, valid_obs
 from .series import engineered_features
 
 PARALLELISM = 4
 SEED = 1
+ROWS_PER_TASK = 50_000  # objects that one task trains on
 
 
 @dataclass
@@ -102,7 +104,9 @@ def zero_filled_training(table: DataFrame, k: int, excluded: Sequence[str] = pre
     filled = prep.impute_zero(table, features)
     data = tr.assemble(labelled(filled, k), features).select("object_id", "target", "fold", tr.LABEL, tr.WEIGHT,
                                                              tr.FEATURES, *features)
-    return TrainingTable(_materialize(data), features)
+    data = _materialize(data)
+    # a tree's statistics take the same room and time in every task, however few rows it has
+    return TrainingTable(data.coalesce(1 + data.count() // ROWS_PER_TASK), features)
 
 
 # ---------------------------------------------------------------- prediction output
@@ -135,15 +139,18 @@ def _forest_pipeline(features: Sequence[str], setting: tr.ForestSetting, seed: i
 
 
 def forest_job(spark: SparkSession, data_dir: str, table_fn: Callable, model_name: str,
-               grid: Sequence[tr.ForestSetting] = tr.FOREST_GRID_SMALL, k: int = 3,
+               grid: Sequence[tr.ForestSetting] = tr.FOREST_GRID_FULL, k: int = tr.FOREST_FOLDS_FULL,
                out_dir: str | None = None, metric: Callable[[DataFrame], DataFrame] | None = None,
                fmt: str = "parquet") -> DataFrame:
     """Tune a class-weighted forest by pooled out-of-fold loss (or the caller's
     ``metric``), refit on all labelled objects, save it with its feature list, and score."""
     out = out_dir or new_run_dir(spark, model_name)
     train = zero_filled_training(table_fn(spark, data_dir, "train", fmt), k)
-    results = tr.grid_search(train.data, grid, range(1, k + 1), SEED, PARALLELISM, metric=metric)
-    results = _materialize(results)
+    if metric:
+        results = _materialize(tr.grid_search(train.data, grid, range(1, k + 1), SEED, PARALLELISM, metric=metric))
+    else:  # all settings are scored within one forest for each feature rule and fold
+        results = tune_forest(train.data, grid, range(1, k + 1), f"{out}/folds", SEED,
+                              weights=class_weight_map(target_classes(spark, data_dir)))
     write_table(results, f"{out}/cv_results.csv", fmt="csv")
     best = tr.best_setting(results).first()
     setting = tr.ForestSetting(int(best["n_trees"]), best["max_features"], int(best["max_depth"]))

@@ -58,3 +58,14 @@ def test_saved_forest_scores_csv_like_parquet(spark, folder, tmp_path):
     parquet, csv = ({r.object_id: r.probability for r in rows} for rows in scored)
     assert parquet.keys() == csv.keys() and len(parquet)
     assert all(p == pytest.approx(csv[k]) for k, p in parquet.items())
+
+
+def test_the_job_scores_every_setting_in_every_fold(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "write_table", lambda results, path, fmt: kept.append(results))
+    kept, grid = [], [training.ForestSetting(n, rule, depth) for n in (2, 5) for rule in ("sqrt", "log2") for depth in (2, 3)]
+    got = jobs.forest_job(spark, folder, jobs.basic_table, "tuned", grid, out_dir=str(tmp_path)).toPandas()
+    folds = {str(r.fold) for r in jobs.zero_filled_training(jobs.basic_table(spark, folder, "train"), 30).data.select("fold").distinct().collect()}
+    results = kept[0].toPandas()
+    assert set(results.fold) == folds | {"avg"} and len(results) == len(grid) * (len(folds) + 1)
+    best = results[results.fold == "avg"].score.min()
+    assert list(tmp_path.glob(f"subm_tuned{round(best, 5)}*")) and got.object_id.is_unique
