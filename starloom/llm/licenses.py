@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .staging import staged
+from .staging import once, staged
 
 CONTAINMENT = 0.8
 BLOCK = "\n"
@@ -23,15 +23,25 @@ NEAR = "array<struct<word:string,at:int>>"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Labels and usual notices.
+#: Labels, and sentences that put a text under that license.
 TEMPLATES = {
-    "apache": "Licensed under the Apache License, Version 2.0",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "cc-by": "Licensed under Creative Commons Attribution CC BY 4.0",
-    "cc-by-nc": "Licensed under CC BY-NC 4.0",
-    "gpl": "This work is licensed under the GNU General Public License, version 3",
-    "mit": "Released under the MIT License",
-    "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License",
+    "apache": ["Licensed under the Apache License, Version 2.0",
+               "you may not use this file except in compliance with the License",
+               "SPDX-License-Identifier: Apache"],
+    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted",
+            "SPDX-License-Identifier: BSD"],
+    "cc-by": ["Licensed under Creative Commons Attribution CC BY 4.0"],
+    "cc-by-nc": ["Licensed under CC BY-NC 4.0"],
+    "gpl": ["This work is licensed under the GNU General Public License, version 3",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+            "SPDX-License-Identifier: GPL"],
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+            "SPDX-License-Identifier: ISC"],
+    "mit": ["Released under the MIT License",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+            "SPDX-License-Identifier: MIT"],
+    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License",
+            "SPDX-License-Identifier: MPL"],
 }
 
 
@@ -39,11 +49,6 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.translate(text, UPPER, LOWER), BETWEEN_WORDS), lambda w: w != "")
 
 
-def _with(value: Column, use) -> Column:
-    """Work out ``value`` once for all its uses."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _phrase_places(words: Column) -> Column:
     """Label and first word of each named license."""
     def place(word: Column, i: Column) -> Column:
@@ -57,9 +62,9 @@ def _phrase_places(words: Column) -> Column:
     return F.filter(F.transform(words, place), lambda p: p.isNotNull())
 
 
-def template_words(spark: SparkSession, templates: dict[str, str]) -> DataFrame:
+def template_words(spark: SparkSession, templates: dict[str, list[str]]) -> DataFrame:
     """Label, distinct words and number of words of each template."""
-    rows = spark.createDataFrame(sorted(templates.items()), "label string, text string")
+    rows = spark.createDataFrame([(label, t) for label, texts in sorted(templates.items()) for t in texts], "label string, text string")
     words = _words(F.col("text"))
     return rows.select("label", F.array_distinct(words).alias("template"), F.size(words).alias("length"))
 
@@ -110,7 +115,7 @@ def similar_blocks(blocks: DataFrame, templates: DataFrame, order: dict[str, int
             .where("held >= need").select("row", "block", "label", (F.col("held") / F.col("t_size")).alias("share")).distinct())
 
 
-def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, share: float = CONTAINMENT) -> DataFrame:
+def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None, share: float = CONTAINMENT) -> DataFrame:
     """Return for every row doc_id, n_words, places (label and first word of each
     named license), and notices (label and share of each template found in a line or
     wrapped over several).
@@ -127,7 +132,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, shar
     length = max(r["length"] for r in rows)
 
     def line(text: Column) -> Column:
-        return _with(_words(text), lambda w: _with(F.array_intersect(w, listed), lambda own: F.struct(
+        return once(_words(text), lambda w: once(F.array_intersect(w, listed), lambda own: F.struct(
             F.size(w).alias("n"), own.alias("words"), places(F.slice(w, 1, length), own, F.lit(0)).alias("head"),
             places(F.slice(w, F.greatest(F.size(w) - length + 1, F.lit(1)), length), own,
                    1 - F.least(F.size(w), F.lit(length))).alias("tail"))))
@@ -136,11 +141,11 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, shar
         placed = F.transform(words, lambda w, i: F.struct(w.alias("word"), (i + first).alias("at")))
         return F.filter(placed, lambda w: F.array_contains(own, w["word"]))
 
-    found = F.when(F.translate(text, UPPER, LOWER).contains("license"), _with(_words(text), _phrase_places))
+    found = F.when(F.translate(text, UPPER, LOWER).contains("license"), once(_words(text), _phrase_places))
     read = docs.select("doc_id", F.transform(F.split(text, BLOCK), line).alias("lines"), found.alias("places"))
     many = F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["n"])
     # of each text, only its template words and the blocks with enough of them are kept
-    wrapped = _with(F.filter("lines", lambda x: x["n"] > 0), lambda x: _wrapped(x, length))
+    wrapped = once(F.filter("lines", lambda x: x["n"] > 0), lambda x: _wrapped(x, length))
     single = F.transform("lines", lambda x: F.struct(x["words"].alias("words"), F.lit(None).cast(NEAR).alias("near")))
     wrapped = F.transform(wrapped, lambda x: F.struct(F.array_distinct(x["word"]).alias("words"), x.alias("near")))
     some = F.filter(F.transform(F.concat(single, wrapped), lambda x, i: F.struct(

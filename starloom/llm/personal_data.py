@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .staging import staged
+from .staging import once, staged
 
 # A match starts where a run of its characters starts or the last match ended, and
 # never gives characters back, so long runs are read once.
@@ -26,15 +26,22 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IP_VALUES = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 
-#: Candidates for secrets: 16 characters or more, with a letter and a digit.
-_KEY = "[A-Za-z0-9_+/=-]"
-SECRET = rf"(?:(?<!{_KEY})|\G)(?=[A-Za-z_+/=-]*+[0-9])(?=[0-9_+/=-]*+[A-Za-z]){_KEY}{{16,}}+"
 SECRET_WORDS = "token|secret|password|passwd|pwd|key|apikey|auth|bearer|credentials?"
+
+#: Candidates for secrets have a letter and a digit, and 16 characters or more; 6 are
+#: enough where a telling word and a colon or equals sign stand before them.
+_KEY = "[A-Za-z0-9_+/=-]"
+LONG_SECRET = rf"(?:(?<!{_KEY})|\G)(?=[A-Za-z_+/=-]*+[0-9])(?=[0-9_+/=-]*+[A-Za-z]){_KEY}{{16,}}+"
+_VALUE = r"[^\s\"',;]"
+NAMED_SECRET = (rf"(?<=[:=\s\"'])(?={_VALUE}{{0,40}}[0-9])(?={_VALUE}{{0,40}}[A-Za-z])"
+                rf"(?<=(?i:{SECRET_WORDS})[\"']?\s{{0,2}}[:=]\s{{0,2}}[\"']?){_VALUE}{{6,}}+")
+SECRET = f"{LONG_SECRET}|{NAMED_SECRET}"
 HARMLESS_WORDS = "version|commit|page|isbn|figure|table|build|revision"
 CONTEXT_CHARS = 24
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 SPANS = "array<struct<start:int,end:int,hit:string,before:string>>"
+GROUP = 128  # matches placed together: adding to a list copies it, so lists stay short
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -50,8 +57,15 @@ def matches(text: Column, pattern: str) -> Column:
                         F.right(x["p"], F.lit(CONTEXT_CHARS)).alias("before"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.filter(F.aggregate(parts, start, add, lambda s: s["spans"]), lambda s: s["hit"] != "")
+    def add_group(state: Column, group: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), F.array().cast(SPANS).alias("spans"))
+        return once(F.aggregate(group, start, add), lambda g: F.struct(
+            g["at"].alias("at"), F.concat(state["groups"], F.array(g["spans"])).alias("groups")))
+
+    groups = once(parts, lambda all_parts: F.transform(
+        F.sequence(F.lit(1), F.size(all_parts), F.lit(GROUP)), lambda first: F.slice(all_parts, first, GROUP)))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("groups"))
+    return F.filter(F.flatten(F.aggregate(groups, start, add_group, lambda s: s["groups"])), lambda s: s["hit"] != "")
 
 
 def _digits(hit: Column) -> Column:
@@ -175,5 +189,5 @@ def listed(kinds: tuple[str, ...]) -> Column:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = find_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return found.select("doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in KINDS[:4]],
+    return found.select("doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in KINDS],
                         F.sha2(listed(KINDS[:4]), 256).alias("base_sha256"), listed(KINDS).alias("spans"))

@@ -1,9 +1,10 @@
-"""Tables that jobs write to the shared checkpoint folder, and running totals
-over a table sorted across partitions."""
+"""Tables that jobs write to the shared checkpoint folder, running totals over a
+table sorted across partitions, and values worked out once."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ from pyspark.sql import functions as F
 from ..session import work_dir
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Work out ``value`` once for all its uses."""
+    return F.transform(F.array(value), use)[0]
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh path below the shared checkpoint folder."""
     return work_dir(spark, f"llm-{name}-{uuid.uuid4().hex}")

@@ -42,6 +42,16 @@ def test_personal_data_matches_plain_patterns(spark, odd_docs, odd_rows, no_docs
     assert find_personal_data(no_docs).columns == ["doc_id", *KINDS]
 
 
+def test_short_passwords_and_texts_full_of_matches(spark):
+    # made-up contact data and passwords
+    texts = ["my password: hunter2, thanks", "pwd='tr0ub4dor&3'", "password: none of 12 given", "page: 1234567a",
+             " ".join(f"é{k}@mail{k}.example" for k in range(20_000))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in find_personal_data(docs).collect()}
+    assert [[s.hit for s in got[k].secret] for k in range(4)] == [["hunter2"], ["tr0ub4dor&3"], [], []]
+    assert [(s.start, s.end) for s in got[4].email] == [m.span() for m in re.finditer(PATTERNS["email"], texts[4])]
+
+
 def test_tokens_round_trip(spark, odd_docs, odd_rows, no_docs, tmp_path):
     from tokenizers import Tokenizer
 

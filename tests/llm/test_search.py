@@ -107,3 +107,14 @@ def test_licenses_wrapped_over_lines(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: [n.label for n in r.notices] for r in find_licenses(docs).collect()}
     assert got == {0: ["bsd"], 1: ["bsd"], 2: ["apache"], 3: [], 4: []}
+
+
+def test_notices_of_common_license_texts(spark):
+    texts = {"mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated files",
+             "isc": "Permission to use, copy, modify, and/or distribute this software for any\n# purpose with or without fee is hereby granted",
+             "apache": "// SPDX-License-Identifier: Apache-2.0", "mpl": "/* SPDX-License-Identifier: MPL-2.0 */",
+             "gpl": "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as",
+             "": "Permission to enter is granted to any person with a copy of the letter, free of charge."}
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    got = {r.doc_id: ",".join(n.label for n in r.notices) for r in find_licenses(docs).collect()}
+    assert [got[k] for k in range(len(texts))] == list(texts)
