@@ -12,6 +12,8 @@
   beside the overall figures, to see which features separate the classes
   and to spot suspicious labels; :func:`class_separation` condenses them
   into one variance ratio per column.
+* :func:`sky_crossmatch` finds the labelled object nearest to each unlabelled
+  one, to catch sources that are listed in both sets.
 
 Each function takes ``(spark, data_dir)``; the ``*_SQL`` constants state the
 same results in DuckDB SQL.
@@ -30,6 +32,7 @@ from ..operators.quality import (
     METADATA_REASONS, column_profile, flag_metadata, group_profile, key_load, observation_reason,
     observation_reasons, profile_drift, reason_counts,
 )
+from ..operators.sky import nearest_on_sky
 from ..session import hot_group_rows
 from ..sources.schemas import META_COLUMNS
 from ..sources.tables import nan_to_null, read_table
@@ -318,3 +321,26 @@ def class_separation_sql(columns: list[str]) -> str:
 
 
 CLASS_SEPARATION_SQL = class_separation_sql(DRIFT_COLUMNS)
+
+
+def sky_crossmatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled object nearest to each unlabelled one on the sky, with its class: a
+    separation near 0 means that one source is listed in both sets."""
+    objects, labelled = metadata(spark, data_dir), metadata(spark, data_dir, "train")
+    classes = labelled.select(F.col("object_id").alias("neighbour_id"), F.col("target").alias("neighbour_class"))
+    found = nearest_on_sky(objects, labelled).join(classes, "neighbour_id", "left")
+    return objects.select("object_id").join(found, "object_id", "left").select(
+        "object_id", "neighbour_id", "neighbour_class", "separation")
+
+
+SKY_CROSSMATCH_SQL = f"""
+WITH a AS ({meta_sql("test_metadata")}), b AS ({meta_sql("train_metadata")}),
+p AS (SELECT a.object_id, b.object_id AS neighbour_id, b.target AS neighbour_class,
+             2 * degrees(asin(least(1, sqrt(pow(sin(radians(a.decl - b.decl) / 2), 2) + cos(radians(a.decl)) * cos(radians(b.decl))
+                                            * pow(sin(radians(a.ra - b.ra) / 2), 2))))) AS angle
+      FROM a, b WHERE a.ra + a.decl + b.ra + b.decl IS NOT NULL),
+n AS (SELECT *, min(angle) OVER (PARTITION BY object_id) AS separation FROM p),
+f AS (SELECT * FROM n WHERE angle <= separation + 1e-9
+      QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY neighbour_id) = 1)
+SELECT a.object_id, neighbour_id, neighbour_class, separation FROM a LEFT JOIN f USING (object_id)
+"""
