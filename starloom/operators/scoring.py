@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from ..config import CLASS_CODES, UNKNOWN_CLASS_CODE, UNKNOWN_CLASS_PRIOR, class_columns
 
-# Above this many batches the per-batch means are joined without a broadcast.
-
 
 def probability_columns(df: DataFrame, prob_col: str = "probability", key: str = "object_id",
                         codes: Sequence[int] = CLASS_CODES, keep: Sequence[str] = ()) -> DataFrame:

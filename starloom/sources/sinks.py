@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 
-# Above this many staged batches the newest-attempt table is joined without
-# a broadcast.
-
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run's outputs."""
