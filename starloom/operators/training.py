@@ -7,11 +7,6 @@
   predictions, not by averaging fold scores).
 * :func:`perceptron` and :func:`loss_curves` give fold perceptrons and their
   objective history per iteration.
-* :func:`train_boosted_folds` boosts one class-weighted tree ensemble per
-  class and fold (MLlib's boosted trees are binary) and normalises the class
-  scores into probabilities; rounds stop after ``patience`` rounds without a
-  lower validation loss and the model is refitted to its best round (boosting
-  with a fixed seed is prefix-stable, so this equals truncating).
 
 Fits are independent Spark jobs, so they are submitted from a small pool of
 driver threads and overlap on the cluster, as ``CrossValidator`` does.
@@ -22,15 +17,12 @@ emits one probability per class even when a fold lacks some classes.
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.classification import (
-    GBTClassifier, MultilayerPerceptronClassifier, RandomForestClassifier,
-)
+from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -178,112 +170,13 @@ def loss_curves(models: Sequence, folds: Sequence[int]) -> list[tuple[int, int,
     return rows
 
 
-# Full boosting settings: depth 3, rate 0.03, row sample 0.9,
-# column sample 0.5, at most 1000 rounds, patience 50, over 10 folds.
-@dataclass(frozen=True)
-class BoostSetting:
-    max_rounds: int = 1000
-    patience: int = 50
-    max_depth: int = 3
-    step: float = 0.03
-    row_sample: float = 0.9
-    column_sample: float = 0.5
-
-
-BOOST_FULL = BoostSetting()
-BOOST_FOLDS_FULL = 10
-
-
-def _binary_booster(setting: BoostSetting, rounds: int, seed: int) -> GBTClassifier:
-    return GBTClassifier(
-        featuresCol=FEATURES, labelCol="_y", weightCol=WEIGHT, maxIter=rounds, maxDepth=setting.max_depth,
-        stepSize=setting.step, subsamplingRate=setting.row_sample,
-        featureSubsetStrategy=str(setting.column_sample), seed=seed)
-
-
-def stop_round(valid_curve: Sequence[float], patience: int) -> tuple[int, int]:
-    """(best round, last round run), 1-based: stop once ``patience`` rounds pass
-    without a lower validation loss; best is the earliest minimum."""
-    best, best_loss = 1, math.inf
-    for r, loss in enumerate(valid_curve, start=1):
-        if loss < best_loss:
-            best, best_loss = r, loss
-        elif r - best >= patience:
-            return best, r
-    return best, len(valid_curve)
-
-
-def train_boosted_folds(data: DataFrame, folds: Sequence[int], setting: BoostSetting, seed: int = 1,
-                        n_classes: int = len(CLASS_CODES), parallelism: int = 8,
-                        class_weights=CLASS_WEIGHTS, codes: Sequence[int] = CLASS_CODES):
-    """One-vs-rest boosting per fold with early stopping.
-
-    Returns (out-of-fold probabilities, per-round losses, models) where the
-    losses are, per fold and round, the class-weighted mean over classes of
-    each class's weighted binary log loss on the fold's training and
-    validation rows.
-    """
-    tasks = list(itertools.product(list(folds), range(n_classes)))
-
-    def fit(task):
-        k, c = task
-        train = data.filter(F.col("fold") != k).withColumn("_y", (F.col(LABEL) == c).cast("double"))
-        valid = data.filter(F.col("fold") == k).withColumn("_y", (F.col(LABEL) == c).cast("double"))
-        model = _binary_booster(setting, setting.max_rounds, seed).fit(train)
-        tr = model.evaluateEachIteration(train)
-        va = model.evaluateEachIteration(valid)
-        best, last = stop_round(va, setting.patience)
-        if best < len(va):
-            model = _binary_booster(setting, best, seed).fit(train)
-        return model, list(tr[:last]), list(va[:last]), best
-
-    fitted = run_parallel(fit, tasks, parallelism)
-    by_fold: dict[int, list] = {}
-    for (k, c), res in zip(tasks, fitted):
-        by_fold.setdefault(k, [None] * n_classes)[c] = res
-    parts = []
-    curves = []
-    w = [float(class_weights.get(code, 1.0)) for code in codes[:n_classes]]
-    for k in folds:
-        results = by_fold[k]
-        valid = data.filter(F.col("fold") == k)
-        parts.append(ovr_probabilities(valid, [r[0] for r in results], ["object_id", "fold", "target"]))
-        n_rounds = max(len(r[2]) for r in results)
-        fold_curve = []
-        for rnd in range(n_rounds):
-            tl = sum(wc * r[1][min(rnd, len(r[1]) - 1)] for wc, r in zip(w, results)) / sum(w)
-            vl = sum(wc * r[2][min(rnd, len(r[2]) - 1)] for wc, r in zip(w, results)) / sum(w)
-            fold_curve.append((int(k), rnd + 1, float(tl), float(vl)))
-        # The reported rounds follow the same stopping rule on the combined curve.
-        _, last = stop_round([c[3] for c in fold_curve], setting.patience)
-        curves += fold_curve[:last]
-    return reduce(DataFrame.unionByName, parts), curves, by_fold
-
-
-def ovr_probabilities(rows: DataFrame, class_models: Sequence, keep: Sequence[str]) -> DataFrame:
-    """Score each one-vs-rest model in turn (distinct output columns, no
-    shuffle) and normalise the positive-class scores to sum to 1."""
-    out = rows
-    names = []
-    for c, m in enumerate(class_models):
-        name = f"_p{c}"
-        out = m.setProbabilityCol(f"_prob{c}").setRawPredictionCol(f"_raw{c}").setPredictionCol(f"_pred{c}") \
-            .transform(out)
-        out = out.withColumn(name, vector_to_array(F.col(f"_prob{c}"))[1]).drop(f"_prob{c}", f"_raw{c}", f"_pred{c}")
-        names.append(name)
-    total = reduce(lambda a, b: a + b, [F.col(n) for n in names])
-    probs = F.array(*[F.try_divide(F.col(n), total) for n in names])
-    return out.select(*keep, probs.alias("probability"))
-
-
 def ensemble_by_union(rows: DataFrame, models: Sequence, key: str, scorer: Callable | None = None,
                       n_classes: int = len(CLASS_CODES)) -> DataFrame:
     """Equal-weight mean of several models' probability arrays, each model
     scoring the rows in its own projection.
 
     The per-model rows are unioned and averaged per key in one hash
-    aggregate with partial aggregation, so a large ensemble (for example
-    one-vs-rest boosters for every class of every fold) never builds one
+    aggregate with partial aggregation, so a large ensemble never builds one
     projection too large to compile.  ``rows`` should be materialized by the
     caller: every model reads it.
     """

@@ -15,7 +15,7 @@ executor's part be reread instead of recomputed.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..config import CLASS_CODES, class_columns
+from ..config import CLASS_CODES, CLASS_WEIGHTS, class_columns
 from ..operators import prepare as prep
 from ..operators import training as tr
 from ..operators.aggregates import BASIC, BASIC_SAMPLING, ENGINEERED, ENGINEERED_SAMPLING, aggregate_by_spec, \
     join_metadata
+from ..operators.boosting import BoostedFolds, BoostSetting, boosted_probabilities, train_boosted
 from ..operators.forest_tuning import tune_forest
 from ..operators.metrics import calibration_table, class_weight_map, fold_scores, weighted_log_loss
 from ..operators.scoring import probability_columns, unknown_class_score
@@ -125,9 +126,9 @@ def finish_predictions(spark: SparkSession, probs: DataFrame, model_name: str, s
     return read_predictions(spark, path, schema)
 
 
-def pooled_score(oof: DataFrame) -> float:
+def pooled_score(oof: DataFrame, weights: Mapping[int, float] = CLASS_WEIGHTS) -> float:
     """Weighted log loss of all out-of-fold predictions (one number)."""
-    return float(weighted_log_loss(oof).first()["loss"])
+    return float(weighted_log_loss(oof, weights=weights).first()["loss"])
 
 
 # ---------------------------------------------------------------- forests
@@ -407,56 +408,53 @@ def write_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- boosting
 
-# Scaled-down boosting for checks on small tables; the full settings are
-# ``training.BOOST_FULL`` with ``training.BOOST_FOLDS_FULL`` folds.
-BOOST_QUICK = tr.BoostSetting(max_rounds=20, patience=5)
+BOOSTED_FOLDS = 10
 
 
-def _boosted(spark: SparkSession, data_dir: str, k: int = 3, setting: tr.BoostSetting = BOOST_QUICK):
+@dataclass
+class BoostedRun:
+    oof: DataFrame
+    model: BoostedFolds
+    weights: dict[int, float]
+
+
+def boosted_training(spark: SparkSession, data_dir: str, k: int, out: str,
+                     setting: BoostSetting = BoostSetting()) -> BoostedRun:
+    """One boosted model per stratified fold on engineered features. The models and the
+    losses of every round are written below ``out``."""
     train = zero_filled_training(engineered_table(spark, data_dir, "train"), k)
-    oof, curves, by_fold = tr.train_boosted_folds(train.data, range(1, k + 1), setting, SEED)
-    return train, oof, curves, by_fold
+    weights = class_weight_map(target_classes(spark, data_dir))
+    model = train_boosted(train.data, train.features, range(1, k + 1), setting, SEED, weights)
+    model.save(spark, f"{out}/fold_models")
+    spark.createDataFrame(model.losses, "fold int, round int, train_loss double, valid_loss double, best boolean") \
+        .write.parquet(f"{out}/fold_losses")
+    oof = boosted_probabilities(train.data, model, ["object_id", "fold", "target"], held_out=True)
+    return BoostedRun(_materialize(oof), model, weights)
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Out-of-fold probabilities of class-weighted boosted trees per fold."""
-    _, oof, _, _ = _boosted(spark, data_dir)
-    return oof.select("object_id", F.col("fold").cast("int"), "target", "probability")
+    """Each labelled object's class probabilities from the boosted model that never saw it."""
+    run = boosted_training(spark, data_dir, 3, new_run_dir(spark, "train-boosted"))
+    return run.oof.select("object_id", F.col("fold").cast("int"), "target", "probability")
 
 
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per fold and round: training and validation loss, and the best round."""
-    _, _, curves, _ = _boosted(spark, data_dir)
-    df = spark.createDataFrame(curves, "fold int, round int, train_loss double, valid_loss double")
-    best = df.groupBy("fold").agg(F.min_by("round", F.struct("valid_loss", "round")).alias("_best"))
-    return df.join(F.broadcast(best), "fold").withColumn("best", F.col("round") == F.col("_best")).drop("_best")
+    """Training and validation loss of each fold's boosted model after every round, with the
+    round that it keeps."""
+    out = new_run_dir(spark, "early-stopping")
+    boosted_training(spark, data_dir, 3, out)
+    return spark.read.parquet(f"{out}/fold_losses")
 
 
 def boosted_engineered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted fold ensemble over 10 stratified folds on engineered features;
     predictions per unlabelled object."""
     out = new_run_dir(spark, "boosted-engineered")
-    train, oof, curves, by_fold = _boosted(spark, data_dir, k=tr.BOOST_FOLDS_FULL)
-    spark.createDataFrame(curves, "fold int, round int, train_loss double, valid_loss double") \
-        .write.parquet(f"{out}/fold_losses")
-    for k, results in by_fold.items():
-        for c, r in enumerate(results):
-            r[0].write().save(f"{out}/fold_{k}/class_{c}")
-    oof = _materialize(oof)
-    score = pooled_score(oof)
-    write_table(fold_scores(oof), f"{out}/oof_scores.csv", fmt="csv")
+    run = boosted_training(spark, data_dir, BOOSTED_FOLDS, out)
+    write_table(fold_scores(run.oof, weights=run.weights), f"{out}/oof_scores.csv", fmt="csv")
     test = scoring_rows(spark, data_dir, engineered_table(spark, data_dir, "test"))
-    test = _materialize(tr.assemble(prep.impute_zero(test, train.features), train.features)
-                        .select("object_id", tr.FEATURES))
-
-    def score_fold(models, rows, name):
-        out_rows = tr.ovr_probabilities(rows, [m[0] for m in models], ["object_id"])
-        return out_rows.withColumnRenamed("probability", name)
-
-    # Each fold scores in its own projection (14 boosters), and the folds
-    # are averaged by one aggregate on the id.
-    probs = tr.ensemble_by_union(test, [by_fold[k] for k in sorted(by_fold)], "object_id", scorer=score_fold)
-    return finish_predictions(spark, probs, "boosted_engineered", score, out)
+    probs = boosted_probabilities(prep.impute_zero(test, run.model.features), run.model)
+    return finish_predictions(spark, probs, "boosted_engineered", pooled_score(run.oof, run.weights), out)
 
 
 # ---------------------------------------------------------------- scoring arriving data
