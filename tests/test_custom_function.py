@@ -53,6 +53,26 @@ def test_trend_matches_least_squares(spark):
         assert r.n == n and close(r.flux_slope, slope) and close(r.residual_std, scatter), (oid, band, r)
 
 
+@pytest.mark.parametrize("batch_rows", [3, 10_000])
+def test_groups_are_whole_and_in_order_whatever_the_batches(spark, capsys, batch_rows):
+    """Objects of 0 to 12 rows with made-up values: each call gets one group, sorted, from one or many batches."""
+    rows = [(oid, float(-k), 0, float(k), 1.0, 0) for oid in range(60) for k in range(oid % 13)]
+    obs = spark.createDataFrame(rows, SCHEMA)
+
+    def seen(group):
+        return group.groupby(["object_id", "passband"]).agg(n=("flux", "size"), first=("flux", "first"), last=("flux", "last")).reset_index()
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        applied = ops.custom_series_function(obs, seen, "object_id long, passband int, n long, first double, last double")
+        applied.explain()
+        assert "FlatMapGroups" not in capsys.readouterr().out  # which would send every group by itself
+        got = sorted(tuple(r) for r in applied.collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == [(oid, 0, oid % 13, float(oid % 13 - 1), 0.0) for oid in range(60) if oid % 13]
+
+
 def test_hot_objects_reduce_piecewise_to_the_same_result(spark):
     obs = valid_observations(spark, scale_dir("sf0.01"), "test_observations")
     hot = detect_hot_keys(obs, "object_id", threshold=500)
