@@ -2,8 +2,8 @@
 
 A vector is turned by a random rotation and keeps one bit for each coordinate, its
 length, and how well its bits point along it. From these a query's inner product
-with every vector is estimated, with a bound on the error. The k likeliest vectors are
-compared exactly, then all others whose upper bound reaches the worst of them.
+with every vector is estimated, with a bound on the error. Some of the likeliest vectors are
+compared exactly, then all others whose upper bound reaches the k-th best of them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ NEIGHBOURS = 20
 QUERY_FLOATS = 1 << 20   # numbers in one broadcast block of queries
 CODES_AT_ONCE = 8192
 PAIRS_AT_ONCE = 1 << 21    # of queries and codes
-CERTAINTY = 1.9          # standard errors between an estimate and its bounds
+CERTAINTY = 3.0          # standard errors between an estimate and its bounds
+LIKELY = 8               # times k vectors are compared exactly before the others are judged
 SEED = 17
 
 CODED = "vec_id long, embedding array<double>, code binary, length double, along double"
@@ -66,6 +67,17 @@ def coded(vectors: DataFrame, width: int) -> DataFrame:
     return vectors.mapInArrow(code, CODED)
 
 
+def _least_score(estimate: np.ndarray, queries: np.ndarray, x: np.ndarray, k: int) -> np.ndarray:
+    """A bound from below on each query's k-th best score: the k-th best exact one of the likeliest vectors."""
+    tried = LIKELY * k
+    if x.shape[0] <= tried:
+        return np.full(len(queries), -np.inf)
+    likely = np.argpartition(-estimate, tried - 1, axis=1)[:, :tried]
+    exact = np.einsum("qd,qkd->qk", queries, x[likely])
+    exact[np.take_along_axis(estimate, likely, axis=1) == -np.inf] = -np.inf
+    return np.partition(exact, tried - k, axis=1)[:, tried - k]
+
+
 def _best(ids: np.ndarray, queries: np.ndarray, k: int, vec_id: np.ndarray, x: np.ndarray, signs: np.ndarray,
           length: np.ndarray, along: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's k best of some coded vectors: query, vector and exact score."""
@@ -76,19 +88,16 @@ def _best(ids: np.ndarray, queries: np.ndarray, k: int, vec_id: np.ndarray, x: n
     error = CERTAINTY * length * np.sqrt((1 / along ** 2 - 1).clip(0) / max(width - 1, 1))
     error = size[:, None].astype(np.float32) * error.astype(np.float32) + 1e-5 * size[:, None] * length
     estimate[ids[:, None] == vec_id] = -np.inf
-    floor = np.full((len(ids), 1), -np.inf)
-    if len(vec_id) > 2 * k:  # the exact scores of the k likeliest bound the k-th best from below
-        likely = np.argpartition(-estimate, k - 1, axis=1)[:, :k]
-        exact = np.einsum("qd,qkd->qk", queries, x[likely])
-        exact[np.take_along_axis(estimate, likely, axis=1) == -np.inf] = -np.inf
-        floor = exact.min(axis=1, keepdims=True) - 1e-9 * size[:, None]
-    q, v = np.nonzero((estimate + error >= floor) & (estimate > -np.inf))
-    score = np.concatenate([np.zeros(0), *[(queries[q[i:i + 65536]] * x[v[i:i + 65536]]).sum(axis=1)
-                                           for i in range(0, len(q), 65536)]])
-    order = np.lexsort((vec_id[v], -score, q))
-    q, v, score = q[order], v[order], score[order]
-    first = np.arange(len(q)) - np.searchsorted(q, q) < k
-    return ids[q[first]], vec_id[v[first]], score[first]
+    floor = _least_score(estimate, queries, x, k) - 1e-9 * size * length.max()
+    near = (estimate + error >= floor[:, None]) & (estimate > -np.inf)
+    found = []
+    for i, query in enumerate(queries):
+        v = np.flatnonzero(near[i])
+        v = v[x[v] @ query >= floor[i]]
+        score = (query * x[v]).sum(axis=1)  # equal vectors get equal scores
+        order = np.lexsort((vec_id[v], -score))[:k]
+        found.append((np.full(len(order), ids[i]), vec_id[v[order]], score[order]))
+    return tuple(np.concatenate(part) for part in zip(*found))
 
 
 def _search_block(index: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:

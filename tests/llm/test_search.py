@@ -9,7 +9,7 @@ import numpy as np
 from starloom.llm import decontamination
 from starloom.llm.decontamination import find_leaks, item_indexes, short_items, without_leaks
 from starloom.llm.licenses import find_licenses
-from starloom.llm.nearest import nearest_neighbours
+from starloom.llm.nearest import _least_score, nearest_neighbours
 from texts import sentence
 
 
@@ -30,6 +30,16 @@ def test_neighbours_match_all_products(spark):
     assert nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_few_vectors_reach_the_bound_of_rough_estimates():
+    """One bad guess among the likeliest vectors must not let half of all others pass."""
+    rng = np.random.default_rng(2)
+    x = rng.standard_normal((8000, 64)) / 8
+    products = x[:50] @ x.T
+    bound = _least_score(products + rng.normal(0, 0.1, products.shape), x[:50], x, 20)
+    reach = (products >= bound[:, None]).sum(axis=1)
+    assert reach.min() >= 20 and reach.max() < 100
+
+
 def test_leaks_are_found_and_clean_text_stays(spark, odd_docs, no_docs):
     rng = random.Random(7)
     items = {k: f"{sentence(rng, rng.randint(12, 60))}\nreply {k}x" for k in range(90)}
