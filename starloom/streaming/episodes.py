@@ -33,8 +33,9 @@ class EpisodeTable:
         return F.pmod(F.xxhash64("object_id"), F.lit(self.buckets)).cast("int")
 
     def append(self, episodes: DataFrame, batch_id: int) -> None:
+        """Add a batch's new versions, one file for each bucket however many tasks made them."""
         (episodes.withColumn("_bucket", self._bucket()).withColumn("batch", F.lit(batch_id).cast("long"))
-         .withColumn("_attempt", F.lit(time.time_ns()))
+         .withColumn("_attempt", F.lit(time.time_ns())).repartition(self.buckets, "_bucket")
          .write.mode("append").partitionBy("_bucket").parquet(self.path))
 
     def read(self, before_batch: int | None = None, ids: DataFrame | None = None) -> DataFrame:

@@ -41,6 +41,13 @@ def test_any_split_and_order_gives_the_same_episodes(spark, tmp_path):
         assert sorted(map(tuple, followed_episodes(table).collect()), key=lambda r: r[:2]) == plain(rows)
 
 
+def test_a_batch_adds_one_file_to_each_bucket(spark, tmp_path):
+    table = EpisodeTable(spark, f"{tmp_path}/table", buckets=3)
+    spark.createDataFrame(made_up_rows(random.Random(4)), OBSERVATIONS).write.parquet(f"{tmp_path}/in/a")
+    follow_episodes(spark, f"{tmp_path}/in/*", table, f"{tmp_path}/checkpoint")
+    assert [len(list(b.glob("*.parquet"))) for b in sorted(tmp_path.glob("table/_bucket=*"))] == [1, 1, 1]
+
+
 def test_a_batch_that_fails_after_writing_counts_once(spark, tmp_path, monkeypatch):
     rows = made_up_rows(random.Random(3))
     table = EpisodeTable(spark, f"{tmp_path}/table", buckets=4)
