detection_episodes: deduplicate each batch once, read stored episodes once

Symptom: Every batch loaded and updated the stream's state three times and scanned the stored episodes twice; the final result scanned them twice as well.
Evidence: The event log shows three deduplication stages a batch. The joins used the batch's objects again, and Spark did not find the persisted rows for these copies of the plan.
Fix: New parts and stored episodes are put together, dealt out by object once, and a window keeps the newest version of the objects that the batch touches. No join is left.
Effect: at 1 GB of input CPU 1421 -> 757 s, shuffle 0.89 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 4.63 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 109 -> 101 MB; at 6 GB of input CPU 2531 -> 1584 s, shuffle 4.89 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 27.95 -> 27.81 GB, longest task 8 -> 21 s, peak JVM execution memory of a task 172 -> 134 MB; with hot keys, at 1 GB of input CPU 1353 -> 756 s, shuffle 0.83 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 4.71 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 105 -> 101 MB.

@@ -14,7 +14,7 @@ from __future__ import annotations
 import time
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.episodes import EPISODES, QUIET_DAYS, detection_parts, joined_episodes, with_band_count
@@ -38,18 +38,30 @@ class EpisodeTable:
          .withColumn("_attempt", F.lit(time.time_ns())).repartition(self.buckets, "_bucket")
          .write.mode("append").partitionBy("_bucket").parquet(self.path))
 
-    def read(self, before_batch: int | None = None, ids: DataFrame | None = None) -> DataFrame:
-        """The newest version of each object, of ``ids`` only and from earlier batches if given."""
-        stored = self.spark.read.schema(STORED).parquet(self.path)
-        if before_batch is not None:
-            stored = stored.where(F.col("batch") < before_batch)
-        if ids is not None:
-            keyed = ids.withColumn("_bucket", self._bucket())
-            touched = [r[0] for r in keyed.select("_bucket").distinct().collect()]  # at most ``buckets`` numbers
-            stored = stored.where(F.col("_bucket").isin(touched)).join(keyed, ["_bucket", "object_id"], "left_semi")
-        newest = stored.groupBy("object_id").agg(F.max(F.struct("batch", "_attempt")).alias("_newest"))
-        newest = newest.select("object_id", "_newest.*")
-        return stored.join(newest, ["object_id", "batch", "_attempt"], "left_semi").drop("_bucket", "batch", "_attempt")
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(STORED).parquet(self.path).where("object_id is not null")
+
+    def read(self) -> DataFrame:
+        """The newest version of each object."""
+        newest = F.max(F.struct("batch", "_attempt")).over(Window.partitionBy("object_id"))
+        versions = self._stored().withColumn("_newest", newest)
+        return versions.where("struct(batch, _attempt) = _newest").drop("_bucket", "batch", "_attempt", "_newest")
+
+    def read_with(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """A batch's new parts of episodes, and the newest version from earlier batches of the
+        objects they touch. Both are dealt out by object once, instead of joined."""
+        touched = [r[0] for r in new.select(self._bucket()).distinct().collect()]  # at most ``buckets`` numbers
+        earlier = self._stored().where((F.col("batch") < batch_id) & F.col("_bucket").isin(touched)).drop("_bucket")
+        parts = earlier.unionByName(new, allowMissingColumns=True)  # new parts have no version yet
+        # a given number of partitions is not merged into fewer, which would need more memory each
+        parts = parts.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), "object_id")
+        # the order is that of joined_episodes, so that one sort does for both
+        by_object = Window.partitionBy("object_id").orderBy("start_mjd", "end_mjd").rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing)
+        parts = parts.withColumns({"_newest": F.max(F.struct("batch", "_attempt")).over(by_object),
+                                   "_touched": F.bool_or(F.col("batch").isNull()).over(by_object)})
+        kept = parts.where("_touched and (batch is null or struct(batch, _attempt) = _newest)")
+        return kept.drop("batch", "_attempt", "_newest", "_touched")
 
 
 def follow_episodes(spark: SparkSession, source: str, table: EpisodeTable, checkpoint: str, quiet: float = QUIET_DAYS,
@@ -63,8 +75,7 @@ def follow_episodes(spark: SparkSession, source: str, table: EpisodeTable, check
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         new = detection_parts(batch, quiet).persist(StorageLevel.DISK_ONLY)  # the batch's state is updated once
         try:
-            known = table.read(batch_id, new.select("object_id").distinct())
-            table.append(joined_episodes(new.unionByName(known), quiet), batch_id)
+            table.append(joined_episodes(table.read_with(new, batch_id), quiet), batch_id)
         finally:
             new.unpersist()
 

@@ -48,6 +48,34 @@ def test_a_batch_adds_one_file_to_each_bucket(spark, tmp_path):
     assert [len(list(b.glob("*.parquet"))) for b in sorted(tmp_path.glob("table/_bucket=*"))] == [1, 1, 1]
 
 
+def test_a_batch_reads_its_detections_and_the_stored_episodes_once(spark, tmp_path, monkeypatch):
+    plans, append = [], EpisodeTable.append
+
+    def noted(self, episodes, batch_id):
+        plans.append(episodes._jdf.queryExecution().optimizedPlan().toString())
+        append(self, episodes, batch_id)
+
+    monkeypatch.setattr(module.EpisodeTable, "append", noted)
+    table = EpisodeTable(spark, f"{tmp_path}/table", buckets=4)
+    for k in range(2):
+        spark.createDataFrame(made_up_rows(random.Random(k)), OBSERVATIONS).write.parquet(f"{tmp_path}/in/{k}")
+        follow_episodes(spark, f"{tmp_path}/in/*", table, f"{tmp_path}/checkpoint")
+    plans.append(followed_episodes(table)._jdf.queryExecution().optimizedPlan().toString())
+    assert [p.count(" Relation [") for p in plans] == [1, 1, 1]
+    assert [p.count(" InMemoryRelation [") for p in plans] == [1, 1, 0]  # the deduplicated detections
+    assert not any("LogicalRDD" in p for p in plans)  # they would be deduplicated again
+
+
+def test_detections_without_an_object_have_no_episode(spark, tmp_path):
+    rows = made_up_rows(random.Random(5))
+    table = EpisodeTable(spark, f"{tmp_path}/table", buckets=4)
+    for k in range(2):
+        lost = [(None, 59580.0 + k, 1, 1.0, 1.0, 1)]
+        spark.createDataFrame(rows[k::2] + lost, OBSERVATIONS).coalesce(1).write.parquet(f"{tmp_path}/in/{k}")
+        follow_episodes(spark, f"{tmp_path}/in/*", table, f"{tmp_path}/checkpoint")
+    assert sorted(map(tuple, followed_episodes(table).collect()), key=lambda r: r[:2]) == plain(rows)
+
+
 def test_a_batch_that_fails_after_writing_counts_once(spark, tmp_path, monkeypatch):
     rows = made_up_rows(random.Random(3))
     table = EpisodeTable(spark, f"{tmp_path}/table", buckets=4)
