similar_objects: aggregate the labelled observations once

Symptom: The features of labelled objects were aggregated three times in a run: for the training means, for the deviations, and again for the search.
Evidence: The event log shows three scans of the labelled observations with the same aggregation, each with its own shuffle of all their values.
Fix: The features, one row per labelled object, are written to the checkpoint folder once; both fits and the search read them from there. standardize gets the same change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 890 -> 617 s, shuffle 1.09 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.08 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 14300 -> 7701 s, shuffle 6.37 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 13.86 -> 12.47 GB, longest task 234 -> 119 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1077 -> 761 s, shuffle 1.24 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.39 GB, longest task 40 -> 24 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import prepare as prep
 from ..operators.aggregates import BASIC, BASIC_SAMPLING, aggregate_by_spec, join_metadata, spec_columns
+from ..session import checkpoint_dir
 from ..sources.tables import read_table
 from .common import VALID_TEST_OBS, VALID_TRAIN_OBS, hot_objects, metadata, raw_obs, valid_obs
 from .features import AGGREGATE_BY_SPEC_SQL, basic_sampling_sql
@@ -132,7 +133,9 @@ FROM ({basic_sampling_sql(VALID_TEST_OBS)}) t, m
 def standardized_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Labelled and unlabelled features, both imputed with training means, then centred
     and scaled with the training mean and population deviation."""
-    train = _as_double(sampling_features(spark, data_dir, "train"), SAMPLING_COLUMNS)
+    checkpoint_dir(spark)
+    # both fits and the caller read the labelled features: one row per object, aggregated once
+    train = _as_double(sampling_features(spark, data_dir, "train"), SAMPLING_COLUMNS).checkpoint()
     test = _as_double(sampling_features(spark, data_dir, "test"), SAMPLING_COLUMNS)
     imputer = prep.MeanImputer(inputCols=SAMPLING_COLUMNS).fit(train)
     scaler = prep.PopulationScaler(inputCols=SAMPLING_COLUMNS).fit(imputer.transform(train))

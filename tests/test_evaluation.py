@@ -12,6 +12,7 @@ from starloom.operators.importance import shuffled_values
 from starloom.operators.metrics import weighted_log_loss
 from starloom.operators.similar import nearest_examples
 from starloom.plans import evaluation, jobs, prepare
+from starloom.sources.schemas import OBSERVATIONS
 from starloom.sources.tables import read_table
 
 SF = scale_dir("sf0.01")
@@ -42,6 +43,21 @@ def test_similar_objects_of_a_folder(spark):
         assert np.allclose(own.distance, distances) and own.neighbour_id.is_unique
 
 
+def test_labelled_features_are_aggregated_once(spark, tmp_path):
+    rows = [(o, 59580.0 + k, k % 6, None if o == 3 else float(o * k), 1.0 + k, k % 2) for o in range(1, 9) for k in range(o)]
+    rows += rows[:5] + [(9, None, 1, 1.0, 1.0, 1), (9, 59580.0, 1, float("nan"), None, 0)]  # repeated, invalid and empty rows
+    for which in ("train", "test"):
+        spark.createDataFrame(rows, OBSERVATIONS).write.parquet(f"{tmp_path}/{which}_observations.parquet")
+    found = prepare.standardized_features(spark, str(tmp_path))
+    assert " Relation [" not in found[0]._jdf.queryExecution().optimizedPlan().toString()
+    raw = prepare.sampling_features(spark, str(tmp_path), "train").toPandas().set_index("object_id").sort_index().astype(float)
+    filled = raw.fillna(raw.mean())
+    want = (filled - filled.mean()) / filled.std(ddof=0).replace(0, 1)
+    for got in found:
+        got = got.toPandas().set_index("object_id").sort_index()
+        assert len(got) == 9 and np.allclose(got[want.columns], want)
+
+
 def test_confusions_count_every_predicted_object(spark):
     rows = [(1, 6, [0.5, 0.5] + [0.0] * 12), (2, 6, [0.0] * 13 + [1.0]), (3, 95, [0.0, 1.0] + [0.0] * 12)]
     found = evaluation.count_confusions(spark.createDataFrame(rows, "object_id long, target int, probability array<double>"), (6, 15, 95))
